@@ -177,7 +177,7 @@ def session_daily_stats(spark: SparkSession, base: str) -> DataFrame:
     """Per UTC day of session start: sessions, clicks, distinct users and
     mean duration."""
     s = load_model(spark, base).sessions
-    day = F.to_date(F.timestamp_seconds("session_start"))
+    day = F.date_from_unix_date(F.floor(F.col("session_start") / S.DAY).cast("int"))
     return (
         s.withColumn("day", day)
         .groupBy("day")
@@ -248,9 +248,7 @@ def concurrent_sessions_peak(spark: SparkSession, base: str) -> DataFrame:
         F.least(F.col("session_end"), F.col("_d") * S.DAY + (S.DAY - 1)).alias("_z"),
     )
     peaks = peak_concurrency(pieces, "_a", "_z", ["_d"], "peak_sessions")
-    return peaks.select(
-        F.to_date(F.timestamp_seconds(F.col("_d") * S.DAY)).alias("day"), "peak_sessions"
-    )
+    return peaks.select(F.date_from_unix_date(F.col("_d").cast("int")).alias("day"), "peak_sessions")
 
 
 def landing_pages(spark: SparkSession, base: str) -> DataFrame:
@@ -269,7 +267,8 @@ def landing_pages(spark: SparkSession, base: str) -> DataFrame:
 def approx_daily_distinct_users(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
     """Per UTC day: exact clicks and a HyperLogLog++ estimate of distinct users."""
     c = valid_clicks(read_table(spark, base, "click_log"))
-    return c.groupBy(F.to_date(F.timestamp_seconds("t")).alias("day")).agg(
+    day = F.date_from_unix_date(F.floor(F.col("t") / S.DAY).cast("int"))
+    return c.groupBy(day.alias("day")).agg(
         F.count(F.lit(1)).alias("clicks"),
         F.approx_count_distinct("user_id", rsd).cast("double").alias("users_estimate"),
     )

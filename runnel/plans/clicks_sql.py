@@ -175,3 +175,33 @@ SELECT one.click_id, one.user_id,
        CASE WHEN vc.click_id IS NOT NULL THEN trunc((epoch_us(one.ingest_time) - vc.us) / 1e6)::BIGINT END AS late_seconds
 FROM one JOIN c USING (click_id) LEFT JOIN vc USING (click_id)
 """
+
+SESSIONS_INCREMENTAL_MERGE = (
+    "WITH s AS (" + SESSION_WALK + "), vc AS (" + VALID_CLICKS + r""")
+SELECT vc.user_id, s.rno::INT AS session_no, to_timestamp(min(s.t)) AS started_at,
+       to_timestamp(max(s.t)) AS ended_at, count(*)::BIGINT AS clicks
+FROM vc JOIN s USING (user_id, t) GROUP BY vc.user_id, s.rno
+"""
+)
+
+STREAM_GAP_SESSIONS = (
+    "WITH s AS (" + SESSION_WALK + "), vc AS (" + VALID_CLICKS + r""")
+SELECT vc.user_id, to_timestamp(min(s.t)) AS session_start, to_timestamp(max(s.t)) AS session_end,
+       count(*)::BIGINT AS clicks
+FROM vc JOIN s USING (user_id, t) GROUP BY vc.user_id, s.g
+"""
+)
+
+STREAM_CAPPED_SESSIONS = (
+    "WITH s AS (" + SESSION_WALK + "), vc AS (" + VALID_CLICKS + r""")
+SELECT vc.user_id, to_timestamp(min(s.t)) AS session_start, to_timestamp(max(s.t)) AS session_end,
+       count(*)::BIGINT AS clicks
+FROM vc JOIN s USING (user_id, t) GROUP BY vc.user_id, s.rno
+"""
+)
+
+STREAM_CLICK_INGEST = (
+    "WITH vc AS (" + VALID_CLICKS + r""")
+SELECT click_id, user_id, make_timestamp(us) AS event_time, page, device FROM vc
+"""
+)

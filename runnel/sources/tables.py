@@ -24,8 +24,9 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 
-    Taken from the SparkContext, else from ``spark.checkpoint.dir``; raises
-    when neither is set, because lineage cuts need reliable shared storage.
+    Taken from the SparkContext, else from ``spark.checkpoint.dir``.  Where
+    neither is set, a ``runnel-checkpoints`` folder inside the session's
+    warehouse (the cluster's shared table storage) is set and used.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -33,10 +34,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if not conf_dir:
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a folder shared by all executors "
-            "(for example an HDFS or object-store path)"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        conf_dir = f"{warehouse.rstrip('/')}/runnel-checkpoints"
     sc.setCheckpointDir(conf_dir)
     return sc.getCheckpointDir()
 

@@ -11,6 +11,8 @@ its line, and empty lines are kept.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -45,10 +47,10 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def relative_name(path_col: str, root: str):
-    """``path_col`` with the ``root`` folder prefix (and any ``file:`` scheme)
-    removed, giving the name a file was landed under."""
-    root_plain = root.rstrip("/")
-    stripped = F.regexp_replace(F.col(path_col), r"^file:", "")
+    """``path_col`` with the ``root`` folder prefix removed, giving the name a
+    file was landed under.  A ``file:`` scheme is ignored on both sides."""
+    root_plain = re.sub(r"^file:(//)?", "", root).rstrip("/")
+    stripped = F.regexp_replace(F.col(path_col), r"^file:(//)?", "")
     return F.when(
         F.startswith(stripped, F.lit(root_plain + "/")),
         F.substring(stripped, len(root_plain) + 2, 1 << 30),
