@@ -13,7 +13,7 @@ stays inside whole-stage codegen.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Groups: 1 year, 2 month, 3 day, 4 hour, 5 minute, 6 second, 7 fraction,
@@ -24,44 +24,55 @@ CLICK_TIME_PATTERN = (
 )
 
 
-def _group(text: Column, i: int) -> Column:
-    return F.regexp_extract(text, CLICK_TIME_PATTERN, i)
+def _parts(text: Column) -> Column:
+    """The eight pattern groups as an array, from one regex pass: the text is
+    rewritten to ``year|month|day|hour|minute|second|fraction|zone`` and
+    split; text that does not match the pattern gives null."""
+    joined = F.regexp_replace(text, CLICK_TIME_PATTERN, "$1|$2|$3|$4|$5|$6|$7|$8")
+    return F.when(text.rlike(CLICK_TIME_PATTERN), F.split(joined, r"\|", -1))
 
 
 def parse_event_time(text: Column) -> Column:
     """Return the UTC instant (TimestampType) named by ``text``, or null.
 
     The fraction is kept to the microsecond; digits beyond six are dropped.
+    For tables, prefer :func:`with_event_time`, which runs the regex once.
     """
-    ok = text.rlike(CLICK_TIME_PATTERN)
-    year = _group(text, 1).try_cast("int")
-    month = _group(text, 2).try_cast("int")
-    day = _group(text, 3).try_cast("int")
-    hour = _group(text, 4).try_cast("int")
-    minute = _group(text, 5).try_cast("int")
-    sec_txt = _group(text, 6)
-    frac_txt = _group(text, 7)
-    zone = _group(text, 8)
+    return event_time_from_parts(_parts(text))
+
+
+def with_event_time(df: DataFrame, text_col: str, out: str = "event_time") -> DataFrame:
+    """``df`` plus ``out``, the instant named by ``text_col``.
+
+    The pattern groups are extracted in their own projection, so the regex
+    runs once per row instead of once per use of each group.
+    """
+    staged = df.withColumn("_time_parts", _parts(F.col(text_col)))
+    return staged.withColumn(out, event_time_from_parts(F.col("_time_parts"))).drop("_time_parts")
+
+
+def event_time_from_parts(p: Column) -> Column:
+    """The instant named by the eight groups of :data:`CLICK_TIME_PATTERN`."""
+    year, month, day, hour, minute = (p[i].try_cast("int") for i in range(5))
+    sec_txt, frac_txt, zone = p[5], p[6], p[7]
     second = F.when(sec_txt == "", F.lit(0)).otherwise(sec_txt.try_cast("int"))
     micros = F.when(frac_txt == "", F.lit(0)).otherwise(
         F.rpad(F.substring(frac_txt, 1, 6), 6, "0").try_cast("int")
     )
-    secs = (second + micros / F.lit(1000000)).cast("decimal(8,6)")
-    in_range = (
-        (hour <= 23) & (minute <= 59) & (second <= 59)
-    )
+    total_micros = second.cast("long") * F.lit(1000000) + micros
+    secs = (total_micros.cast("decimal(16,6)") / F.lit(1000000)).cast("decimal(8,6)")
+    in_range = (hour <= 23) & (minute <= 59) & (second <= 59)
     utc_wall = F.try_make_timestamp(year, month, day, hour, minute, secs, F.lit("UTC"))
+    no_zone = (zone == "") | (zone == "Z")
     sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    zone_minutes = F.when(
-        (zone == "") | (zone == "Z"), F.lit(0)
-    ).otherwise(
-        sign * (F.substring(zone, 2, 2).try_cast("int") * 60 + F.substring(zone, 5, 2).try_cast("int"))
-    )
-    zone_ok = (zone == "") | (zone == "Z") | (F.substring(zone, 5, 2).try_cast("int") <= 59)
+    zone_hours = F.substring(zone, 2, 2).try_cast("int")
+    zone_mins = F.substring(zone, 5, 2).try_cast("int")
+    zone_minutes = F.when(no_zone, F.lit(0)).otherwise(sign * (zone_hours * 60 + zone_mins))
+    zone_ok = no_zone | (zone_mins <= 59)
     instant = F.timestamp_micros(
         F.unix_micros(utc_wall) - zone_minutes.cast("long") * F.lit(60_000_000)
     )
-    return F.when(ok & in_range & zone_ok & utc_wall.isNotNull(), instant)
+    return F.when(in_range & zone_ok & utc_wall.isNotNull(), instant)
 
 
 def whole_seconds(ts: Column) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from runnel.operators import sessions as S
 from runnel.operators.intervals import peak_concurrency
 from runnel.sources.clicks import click_status, valid_clicks
-from runnel.sources.tables import read_table, scratch_path
+from runnel.sources.tables import materialize, read_table, scratch_path
 
 USER = ["user_id"]
 
@@ -38,11 +38,17 @@ def build_model(
     max_length: int = S.DEFAULT_MAX_LENGTH,
     rolling: bool = True,
 ) -> ClickModel:
+    """The shared click model.  The clicks, the per-second gap table and the
+    rolling starts each feed several branches of the later plans, so each
+    is materialized once (a reliable checkpoint) instead of being
+    recomputed per branch; this also bounds recovery work after a lost
+    executor."""
+    clicks = materialize(clicks)
     secs = S.second_counts(clicks, USER, "t")
-    gs = S.step_and_elapsed(S.gap_sessions(secs, USER, "t", gap), "t", max_length)
+    gs = materialize(S.step_and_elapsed(S.gap_sessions(secs, USER, "t", gap), "t", max_length))
     rolled = sessions = None
     if rolling:
-        rolled = S.rolling_session_starts(gs, USER, "t", max_length)
+        rolled = materialize(S.rolling_session_starts(gs, USER, "t", max_length))
         sessions = S.number_sessions(rolled, USER, "t", "events")
     return ClickModel(clicks, gs, rolled, sessions)
 

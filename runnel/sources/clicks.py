@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runnel.functions.clicktime import parse_event_time, whole_seconds
+from runnel.functions.clicktime import whole_seconds, with_event_time
 
 STATUS_OK = "ok"
 STATUS_NULL_USER = "null_user"
@@ -20,7 +20,7 @@ STATUS_BAD_TIME = "bad_time"
 
 def with_parsed_time(raw: DataFrame, text_col: str = "click_time") -> DataFrame:
     """Add ``event_time`` (UTC instant or null) and ``status`` to raw rows."""
-    parsed = raw.withColumn("event_time", parse_event_time(F.col(text_col)))
+    parsed = with_event_time(raw, text_col)
     status = (
         F.when(F.col("user_id").isNull(), F.lit(STATUS_NULL_USER))
         .when(F.col("event_time").isNull(), F.lit(STATUS_BAD_TIME))
@@ -33,12 +33,13 @@ def valid_clicks(raw: DataFrame) -> DataFrame:
     """One row per usable click_id: click_id, user_id, event_time, t, page,
     device, ingest_time.
 
-    The filter runs before the de-duplicating shuffle, so rejected rows never
-    cross the network; copies of one click are identical, so any copy is kept.
+    Copies of one click are identical, so any copy is kept.  The status
+    filter sits above the de-duplicating aggregate on purpose: Spark cannot
+    push it below, so the time parse runs once per row in its own
+    projection instead of being inlined into the filter condition.
     """
-    parsed = with_parsed_time(raw).filter(F.col("status") == STATUS_OK)
-    deduped = parsed.dropDuplicates(["click_id"])
-    return deduped.select(
+    parsed = with_parsed_time(raw).dropDuplicates(["click_id"])
+    return parsed.filter(F.col("status") == STATUS_OK).select(
         "click_id",
         "user_id",
         "event_time",
