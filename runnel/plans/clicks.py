@@ -37,18 +37,21 @@ def build_model(
     gap: int = S.DEFAULT_GAP,
     max_length: int = S.DEFAULT_MAX_LENGTH,
     rolling: bool = True,
+    checkpoint_steps: bool = True,
 ) -> ClickModel:
     """The shared click model.  The clicks, the per-second gap table and the
     rolling starts each feed several branches of the later plans, so each
     is materialized once (a reliable checkpoint) instead of being
     recomputed per branch; this also bounds recovery work after a lost
-    executor."""
-    clicks = materialize(clicks)
+    executor.  Callers that pass an already materialized, small input (one
+    batch of an incremental store) can skip the intermediate checkpoints."""
+    keep = materialize if checkpoint_steps else (lambda df: df)
+    clicks = keep(clicks)
     secs = S.second_counts(clicks, USER, "t")
-    gs = materialize(S.step_and_elapsed(S.gap_sessions(secs, USER, "t", gap), "t", max_length))
+    gs = keep(S.step_and_elapsed(S.gap_sessions(secs, USER, "t", gap), "t", max_length))
     rolled = sessions = None
     if rolling:
-        rolled = materialize(S.rolling_session_starts(gs, USER, "t", max_length))
+        rolled = keep(S.rolling_session_starts(gs, USER, "t", max_length))
         sessions = S.number_sessions(rolled, USER, "t", "events")
     return ClickModel(clicks, gs, rolled, sessions)
 
