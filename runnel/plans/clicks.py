@@ -56,8 +56,17 @@ def build_model(
     return ClickModel(clicks, gs, rolled, sessions)
 
 
-def load_model(spark: SparkSession, base: str, rolling: bool = True) -> ClickModel:
-    return build_model(valid_clicks(read_table(spark, base, "click_log")), rolling=rolling)
+CLICK_COLUMNS = ("click_id", "user_id", "t", "event_time")
+
+
+def load_model(
+    spark: SparkSession, base: str, rolling: bool = True, extra: tuple[str, ...] = ()
+) -> ClickModel:
+    """The click model of ``<base>/click_log.parquet``.  Only the columns the
+    sessions need (plus ``extra``) are kept, so the materialized clicks stay
+    narrow even though pages can be kilobytes long."""
+    clicks = valid_clicks(read_table(spark, base, "click_log")).select(*CLICK_COLUMNS, *extra)
+    return build_model(clicks, rolling=rolling)
 
 
 def _per_click(model: ClickModel, frame: DataFrame) -> DataFrame:
@@ -109,7 +118,7 @@ def click_session_elapsed(spark: SparkSession, base: str) -> DataFrame:
 
 def reference_sessions(clicks: DataFrame) -> DataFrame:
     """The one-time-cap numbering and label for every valid click."""
-    m = build_model(clicks, rolling=False)
+    m = build_model(clicks.select(*CLICK_COLUMNS), rolling=False)
     frame = m.seconds.select(
         "user_id", "t", "is_break", "step_seconds", F.col("once_no").alias("session_no")
     )
@@ -263,7 +272,7 @@ def concurrent_sessions_peak(spark: SparkSession, base: str) -> DataFrame:
 def landing_pages(spark: SparkSession, base: str) -> DataFrame:
     """Rolling-cap sessions counted by the page of their first click (the
     earliest second, ties to the smallest click_id)."""
-    m = load_model(spark, base)
+    m = load_model(spark, base, extra=("page",))
     starts = m.rolled.filter(F.col("t") == F.col("session_start")).select("user_id", "t")
     first = m.clicks.join(starts, on=["user_id", "t"]).groupBy("user_id", "t").agg(
         F.min(F.struct("click_id", "page")).alias("_landing")

@@ -56,7 +56,9 @@ def typed_records(parsed: DataFrame) -> DataFrame:
     )
 
 
-def run_parcel_table_job(spark: SparkSession, parcel_json_path: str, out_dir: str) -> DataFrame:
+def run_parcel_table_job(
+    spark: SparkSession, parcel_json_path: str, out_dir: str, writers_per_date: int = 1
+) -> DataFrame:
     """Load raw parcel lines into ``<out_dir>/records`` (Parquet partitioned
     by scheduled date) and malformed lines into ``<out_dir>/quarantine``.
     Returns the written records."""
@@ -65,7 +67,14 @@ def run_parcel_table_job(spark: SparkSession, parcel_json_path: str, out_dir: st
         "errorifexists"
     ).parquet(f"{out_dir}/quarantine")
     records = typed_records(parsed).withColumn("scheduled_date", F.to_date("scheduled"))
-    records.write.mode("errorifexists").partitionBy("scheduled_date").parquet(f"{out_dir}/records")
+    # Cluster rows by date before the partitioned write so each date folder
+    # gets a few files, not one per task; with ``writers_per_date`` > 1 a
+    # salt spreads a large date (or the null date of unreadable schedules)
+    # over several writers.
+    salt = F.pmod(F.hash("line_id"), F.lit(writers_per_date))
+    records.repartition("scheduled_date", salt).write.mode("errorifexists").option(
+        "maxRecordsPerFile", 1_000_000
+    ).partitionBy("scheduled_date").parquet(f"{out_dir}/records")
     back = spark.read.parquet(f"{out_dir}/records")
     return back.select("line_id", *PJ.TEXT_FIELDS, "start_time", "registered", "scheduled")
 
