@@ -33,13 +33,13 @@ def valid_clicks(raw: DataFrame) -> DataFrame:
     """One row per usable click_id: click_id, user_id, event_time, t, page,
     device, ingest_time.
 
-    Copies of one click are identical, so any copy is kept.  The status
-    filter sits above the de-duplicating aggregate on purpose: Spark cannot
-    push it below, so the time parse runs once per row in its own
-    projection instead of being inlined into the filter condition.
+    Copies of one click are identical, so any copy is kept.  Replays are
+    collapsed first, so the time parse runs once per click and after the
+    shuffle, in as many tasks as there are shuffle partitions.
     """
-    parsed = with_parsed_time(raw).dropDuplicates(["click_id"])
-    return parsed.filter(F.col("status") == STATUS_OK).select(
+    deduped = raw.dropDuplicates(["click_id"])
+    parsed = with_parsed_time(deduped).filter(F.col("status") == STATUS_OK)
+    return parsed.select(
         "click_id",
         "user_id",
         "event_time",
@@ -57,20 +57,19 @@ def click_status(raw: DataFrame) -> DataFrame:
     late_seconds, ingest_time.  ``event_time`` and ``late_seconds`` are null
     unless the status is ``ok``.
     """
-    parsed = with_parsed_time(raw)
-    per_click = parsed.groupBy("click_id").agg(
+    per_click = raw.groupBy("click_id").agg(
         F.first("user_id").alias("user_id"),
-        F.first("event_time").alias("event_time"),
+        F.first("click_time").alias("click_time"),
         F.first("page").alias("page"),
         F.first("device").alias("device"),
-        F.first("status").alias("status"),
         F.first("ingest_time").alias("ingest_time"),
         F.count(F.lit(1)).alias("copies"),
     )
+    parsed = with_parsed_time(per_click)
     ok = F.col("status") == STATUS_OK
     # Integral division truncates toward zero, as the delay is defined.
     late = F.expr("(unix_micros(ingest_time) - unix_micros(event_time)) div 1000000")
-    return per_click.select(
+    return parsed.select(
         "click_id",
         "user_id",
         F.when(ok, F.col("event_time")).alias("event_time"),
