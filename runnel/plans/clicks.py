@@ -116,7 +116,7 @@ def click_session_elapsed(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def reference_sessions(clicks: DataFrame) -> DataFrame:
+def one_time_cap_sessions(clicks: DataFrame) -> DataFrame:
     """The one-time-cap numbering and label for every valid click."""
     m = build_model(clicks.select(*CLICK_COLUMNS), rolling=False)
     frame = m.seconds.select(
@@ -145,11 +145,11 @@ def run_click_sessions_job(spark: SparkSession, click_log_path: str, out_dir: st
     status.filter(F.col("status") != "ok").select(
         "click_id", "user_id", "page", "device", "status", "copies", "ingest_time"
     ).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
-    reference_sessions(valid_clicks(raw)).write.mode("errorifexists").parquet(f"{out_dir}/sessions")
+    one_time_cap_sessions(valid_clicks(raw)).write.mode("errorifexists").parquet(f"{out_dir}/sessions")
     return spark.read.parquet(f"{out_dir}/sessions")
 
 
-def click_sessions_reference(spark: SparkSession, base: str) -> DataFrame:
+def one_time_cap_sessions_job(spark: SparkSession, base: str) -> DataFrame:
     return run_click_sessions_job(
         spark, f"{base.rstrip('/')}/click_log.parquet", scratch_path(spark, "click-sessions")
     )

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the click jobs, written from the rules
+"""DuckDB statements for the click jobs, written from the rules
 rather than from the Spark formulas: sessions come from a row-by-row
 recursive walk, not from prefix sums or folds.  Tables are views named
 after the landed tables.  Tests compare each job with its statement.
@@ -109,7 +109,7 @@ FROM vc JOIN s USING (user_id, t) WHERE s.g + s.over_cap + 1 <> s.rno
 """
 )
 
-CLICK_SESSIONS_REFERENCE = (
+ONE_TIME_CAP_SESSIONS_JOB = (
     "WITH s AS (" + SESSION_WALK + "), vc AS (" + VALID_CLICKS + r""")
 SELECT vc.click_id, vc.user_id, make_timestamp(vc.us) AS click_time, s.is_break::INT AS is_break,
        (CASE WHEN s.prev IS NULL OR s.is_break = 1 THEN 0 ELSE s.t - s.prev END)::BIGINT AS step_seconds,

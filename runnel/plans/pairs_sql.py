@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the power-pair jobs: x^y > y^x
+"""DuckDB statements for the power-pair jobs: x^y > y^x
 compared through logarithms (y ln x > x ln y; the only exact tie between
 distinct values is 2^4 = 4^2) over all distinct value pairs of a case, with
 counts multiplied back."""

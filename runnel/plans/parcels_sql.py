@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the parcel jobs, using DuckDB's own
+"""DuckDB statements for the parcel jobs, using DuckDB's own
 JSON reader instead of Spark's variant parser."""
 
 _JOIN = "{c}.year || '-' || {c}.month || '-' || {c}.day || '-' || {c}.hour || '-' || {c}.minute || '-' || {c}.second"

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the platform jobs, by direct interval
+"""DuckDB statements for the platform jobs, by direct interval
 containment (a self-join), not by a sweep."""
 
 _VALID = """

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the sequence jobs, stated with plain
+"""DuckDB statements for the sequence jobs, stated with plain
 whole-sequence windows (following frames, global ranks), which DuckDB runs
 directly; tests compare each bucketed Spark job with its statement."""
 

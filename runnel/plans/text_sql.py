@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the token-count jobs."""
+"""DuckDB statements for the token-count jobs."""
 
 _TOKENS = "SELECT *, unnest(string_split(value, ' ')) AS word FROM text_lines"
 

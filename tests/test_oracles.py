@@ -11,7 +11,7 @@ from runnel.plans import platforms, platforms_sql, sequences, sequences_sql, tex
 
 JOBS = {
     clicks: (clicks_sql, [
-        "click_event_gaps", "click_gap_sessions", "click_session_elapsed", "click_sessions_reference",
+        "click_event_gaps", "click_gap_sessions", "click_session_elapsed", "one_time_cap_sessions_job",
         "click_sessions_rolling", "session_numbering_diff", "session_summary", "session_daily_stats",
         "top_users_by_sessions", "session_length_histogram", "landing_pages", "events_gap_sessions",
         "click_ingest_clean",

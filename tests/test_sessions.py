@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from runnel.operators import sessions as S
-from runnel.plans.clicks import build_model, reference_sessions
+from runnel.plans.clicks import build_model, one_time_cap_sessions
 from runnel.sources.clicks import valid_clicks
 
 SCHEMA = "click_id long, user_id string, click_time string, page string, device string, ingest_time timestamp"
@@ -44,7 +44,7 @@ def by_click(df, col):
     return [r[col] for r in df.orderBy("click_id").collect()]
 
 
-def test_reference_example_per_click(spark):
+def test_classic_example_per_click(spark):
     clicks = clicks_from(spark, F1)
     m = build_model(clicks)
     per = clicks.join(m.seconds, ["user_id", "t"])
@@ -57,7 +57,7 @@ def test_reference_example_per_click(spark):
         m.sessions.select("user_id", "session_start", "session_no"), ["user_id", "session_start"]
     )
     assert by_click(rolled, "session_no") == F1_NO
-    labels = by_click(reference_sessions(clicks), "session_id")
+    labels = by_click(one_time_cap_sessions(clicks), "session_id")
     assert labels[-1] == "U2 session_val----->3"
 
 
