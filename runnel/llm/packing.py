@@ -122,10 +122,10 @@ def pack(docs: DataFrame, tokenizer: str, length: int = LENGTH, end: int = END,
     return pieces.repartition(F.xxhash64("ids_crc32", "doc_id", "start")).mapInArrow(place, schema + ", sequence_id long, offset long")
 
 
-def _tokenizer() -> str:
+def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
 def packed_documents(spark: SparkSession, base: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return pack(read_table(spark, base, "documents"), _tokenizer())
+    return pack(read_table(spark, base, "documents"), tokenizer_file())
