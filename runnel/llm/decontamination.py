@@ -251,7 +251,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text")
                     columns = [part.column("doc"), words, part.column("hits"), shared.value.match(postings)[0]]
                     yield pa.RecordBatch.from_arrays(columns, ["doc", "n_words", "hits", "found"])
 
-        state = state.mapInArrow(mark, StructType(state.schema.fields).add("found", state.schema["hits"].dataType)).select(
+        state = state.mapInArrow(mark, StructType(list(state.schema)).add("found", state.schema["hits"].dataType)).select(
             "doc", "n_words", F.concat("hits", "found").alias("hits")
         )
     judged = state.withColumn("n_hit", _hit_words("hits"))
