@@ -22,7 +22,11 @@ from runnel.llm.words import blocks, text_buffer
 REMEMBERED = 300_000
 _CUT = "\x00"
 _TOGETHER = r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\pZ]{2}|\x{00}"
-_PROBES = ("a", "the", "xqz", "Hello", "WORLD", "unbelievable", "tionthre", "I", "zzz")
+_MARKS = frozenset(".,;:!?")
+_PROBES = tuple(a + w + b for a in ("", " ", "\n") for w in ("a", "the", "Hello", "WORLD", "tionthre", "Été", "ñandúß", "Ça") for b in ("", ".", ",", "!"))
+#: How byte-level vocabularies write bytes: printable ones as they are, the others from U+0100 on.
+_PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTE_LETTERS = {b: b for b in _PRINTED} | {b: 256 + k for k, b in enumerate(sorted({*range(256)} - {*_PRINTED}))}
 
 
 class Encoder:
@@ -30,19 +34,44 @@ class Encoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        self._spelling = None
         self._forget()
-        self._spelling = next((f for f in (lambda w: "Ġ" + w, lambda w: w.lower()) if self._holds(f)), None)
+        for spelling in (self._kept, self._lowered):
+            self._spelling = spelling
+            if all(self._known_ids(p) == self._ids(p) for p in _PROBES):
+                return
+            self._forget()
+        self._spelling = None
 
-    def _holds(self, spelling) -> bool:
-        """Whether a word of letters reaches the tokenizer's model in this spelling."""
-        return all(self._model_ids(spelling(w)) == self._ids(" " + w) for w in _PROBES)
+    @staticmethod
+    def _kept(word: str) -> str:
+        return word if word.isascii() and word[0] != " " else word.encode().decode("latin-1").translate(_BYTE_LETTERS)
 
-    def _model_ids(self, word: str) -> list[int]:
-        return [t.id for t in self.tokenizer.model.tokenize(word)]
+    @staticmethod
+    def _lowered(word: str) -> str:
+        word = word.lstrip(" ").lower()
+        return word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_LETTERS)
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _known_ids(self, piece: str) -> list[int]:
+        n = self._number(piece)
+        return self.store[self.ends[n] : self.ends[n + 1]].tolist()
+
+    def _new_ids(self, piece: str) -> list[int]:
+        """Ids of a piece.  The tokenizer cuts between letters and the marks and line
+        breaks around them, and hands its model each word of letters on its own."""
+        if self._spelling and len(piece) > 1:
+            if piece[-1] in _MARKS and piece[-2].isalpha():
+                return self._known_ids(piece[:-1]) + self._known_ids(piece[-1])
+            if piece[0] == "\n" and piece[1].isalpha():
+                return self._known_ids("\n") + self._known_ids(piece[1:])
+            word = piece[1:] if piece[0] == " " else piece
+            if word.isalpha() and (word.isascii() or max(word) < "\u0130"):
+                return [t.id for t in self.tokenizer.model.tokenize(self._spelling(piece))]
+        return self._ids(piece)
+
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
         self.store, self.ends = array("I"), array("q", [0])
@@ -51,9 +80,7 @@ class Encoder:
         """Where the piece's ids are kept."""
         n = self.known.get(piece)
         if n is None:
-            word = piece[1:]
-            plain = self._spelling and piece[:1] == " " and word.isascii() and word.isalpha()
-            self.store.extend(self._model_ids(self._spelling(word)) if plain else self._ids(piece))
+            self.store.extend(self._new_ids(piece))
             n = self.known[piece] = len(self.known)
             self.ends.append(len(self.store))
         return n
