@@ -11,20 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runnel.sources.tables import materialize
+from runnel.llm.storage import store
 
 
 def _smallest(links: DataFrame, node: str, near: str) -> DataFrame:
     """The smallest neighbour of each node.  Stored, so that the join that
     follows reads plain rows on both sides and a hot node can be split."""
-    return materialize(links.groupBy(node).agg(F.min(near).alias("m")))
+    return store(links.groupBy(node).agg(F.min(near).alias("m")))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``links`` (columns ``a`` and
     ``b``, integers); the component is its smallest node.  Links of a node to
     itself and nulls are ignored, so a table without others gives no rows."""
-    edges = materialize(
+    edges = store(
         links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     )
     state = None
@@ -37,7 +37,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         state = now
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         near = _smallest(both, "a", "b").select(F.col("a").alias("b"), F.least("a", "m").alias("m"))
-        large = materialize(edges.join(near, "b").select("a", F.col("m").alias("b")).distinct())
+        large = store(edges.join(near, "b").select("a", F.col("m").alias("b")).distinct())
         near = _smallest(large, "a", "b")
         small = large.join(near, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).filter("a <> b")
-        edges = materialize(near.withColumnRenamed("m", "b").unionByName(small).distinct())
+        edges = store(near.withColumnRenamed("m", "b").unionByName(small).distinct())

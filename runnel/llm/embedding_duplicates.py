@@ -27,7 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runnel.llm.components import connected_components
-from runnel.sources.tables import materialize, read_table
+from runnel.llm.storage import store
+from runnel.sources.tables import read_table
 
 COSINE = 0.93
 BLOCK = 16
@@ -185,13 +186,13 @@ def linked_vectors(vectors: DataFrame, cosine: float = COSINE, vec_id: str = "ve
     """``vec_id, n_links, component_id`` for each row of ``vectors``."""
     rows = vectors.select(F.col(vec_id).cast("long").alias("id"), F.col(label).cast("string").alias("label"), F.col(vector).alias("vector"))
     usable = rows.filter("label is not null and id is not null").mapInArrow(_vector_batches, "id long, label string, vector binary")
-    usable = materialize(usable.withColumn("key", F.sha2("vector", 256)))
-    copies = materialize(usable.groupBy("label", "key").agg(F.min("id").alias("node"), F.count("id").alias("copies")))
+    usable = store(usable.withColumn("key", F.sha2("vector", 256)))
+    copies = store(usable.groupBy("label", "key").agg(F.min("id").alias("node"), F.count("id").alias("copies")))
     nodes = usable.join(copies.withColumnRenamed("node", "id"), ["label", "key", "id"]).dropDuplicates(["label", "key", "id"])
     celled = nodes.select("id", "copies", "label", "vector").mapInArrow(_cell_batches(cosine), "id long, copies long, label string, vector binary, cells array<long>")
-    celled = materialize(celled.select("id", "copies", "vector", F.octet_length("vector").alias("size"), "label", F.posexplode("cells").alias("block", "cell")))
+    celled = store(celled.select("id", "copies", "vector", F.octet_length("vector").alias("size"), "label", F.posexplode("cells").alias("block", "cell")))
     place = ["label", "size", "block", "cell"]
-    large = materialize(celled.groupBy(place).count().filter(F.col("count") > CHUNK).select(*place, F.ceil(F.col("count") / CHUNK).alias("chunks")))
+    large = store(celled.groupBy(place).count().filter(F.col("count") > CHUNK).select(*place, F.ceil(F.col("count") / CHUNK).alias("chunks")))
     sides = celled.withColumn("side", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn("cell", F.col("cell") - F.col("side"))
     chunks = F.coalesce("chunks", F.lit(1))
     own = F.pmod(F.xxhash64("id"), chunks)
@@ -200,10 +201,10 @@ def linked_vectors(vectors: DataFrame, cosine: float = COSINE, vec_id: str = "ve
     met = sides.join(large, place, "left").withColumn("own", F.when(F.col("side") == 0, own)).withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), last.cast("long"))))
     tiles = met.select(F.xxhash64(*place, "chunk").alias("tile"), "block", (~F.col("own").eqNullSafe(F.col("chunk"))).alias("guest"), "id", "copies", "vector")
     found = tiles.repartition("tile").sortWithinPartitions("tile", "block", "guest").mapInArrow(_join_batches(cosine), "a long, b long, n long")
-    found = materialize(found)
-    links = materialize(found.groupBy("a").agg(F.sum("n").alias("links")).withColumnRenamed("a", "node"))
-    groups = materialize(connected_components(found.select("a", "b")))
-    member = materialize(copies.join(links, "node", "left").join(groups, "node", "left"))
+    found = store(found)
+    links = store(found.groupBy("a").agg(F.sum("n").alias("links")).withColumnRenamed("a", "node"))
+    groups = store(connected_components(found.select("a", "b")))
+    member = store(copies.join(links, "node", "left").join(groups, "node", "left"))
     known = usable.select("id", "label", "key").join(member, ["label", "key"]).select(
         F.col("id").alias("vec_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "node").alias("component_id")
     )

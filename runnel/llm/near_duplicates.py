@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 
 from runnel.llm.components import connected_components
 from runnel.llm.words import ALPHANUMERIC, blocks, mix, text_buffer, word_hashes
-from runnel.sources.tables import materialize, read_table
+from runnel.llm.storage import store
+from runnel.sources.tables import read_table
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -170,22 +171,25 @@ def duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     """``doc_id, class_id`` for each row of ``docs``; the class is named by its
     smallest id.  Classes are the connected components of all links."""
     rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.lower(text).alias("text"))
-    drawn = materialize(rows.mapInArrow(_sketch_batches, "id long, c1 long, c2 long, bands array<long>"))
-    copies = materialize(drawn.filter("id is not null").groupBy("c1", "c2").agg(F.min("id").alias("node")))
+    drawn = store(rows.mapInArrow(_sketch_batches, "id long, c1 long, c2 long, bands array<long>"))
+    copies = store(drawn.filter("id is not null").groupBy("c1", "c2").agg(F.min("id").alias("node")))
     member = drawn.select("id", "c1", "c2").join(copies, ["c1", "c2"], "left").select("id", "node")
     filed = drawn.join(copies, (drawn.id == copies.node) & (drawn.c1 == copies.c1) & (drawn.c2 == copies.c2), "left_semi").select(
         F.col("id").alias("node"), F.explode("bands").alias("bucket")
     )
-    shared = materialize(filed.groupBy("bucket").agg(F.min("node").alias("least"), F.max("node").alias("most")).filter("least < most").select("bucket"))
-    filed = materialize(filed.join(shared, "bucket"))
-    texts = materialize(rows.join(filed.select(F.col("node").alias("id")).distinct(), "id", "left_semi").dropDuplicates(["id"]))
-    links, groups = None, None
+    shared = store(filed.groupBy("bucket").agg(F.min("node").alias("least"), F.max("node").alias("most")).filter("least < most").select("bucket"))
+    filed = store(filed.join(shared, "bucket"))
+    texts = store(rows.join(filed.select(F.col("node").alias("id")).distinct(), "id", "left_semi").dropDuplicates(["id"]))
+    links = None
+    groups = None
     for flipped in (*_ORDERS, None):
         now = filed.withColumn("own", F.col("node")) if groups is None else (
             filed.join(groups, "node", "left").withColumn("own", F.coalesce("component", "node")).drop("component")
         )
-        now = materialize(now)
-        split = materialize(now.groupBy("bucket").agg(F.min("own").alias("x"), F.max("own").alias("y"), F.min(F.col("node").bitwiseXOR(F.lit(flipped or 0))).alias("lead")).filter("x < y"))
+        now = store(now)
+        split = store(now.groupBy("bucket").agg(F.min("own").alias("x"), F.max("own").alias("y"), F.min(F.col("node").bitwiseXOR(F.lit(flipped or 0))).alias("lead")).filter("x < y"))
+        if split.isEmpty():  # every bucket lies within one class
+            break
         if flipped is None:
             left = now.join(split.select("bucket"), "bucket")
             pairs = left.select("bucket", F.col("node").alias("a"), F.col("own").alias("x")).join(
@@ -195,8 +199,10 @@ def duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
             lead = F.col("lead").bitwiseXOR(F.lit(flipped))
             pairs = now.join(split, "bucket").select(F.least("node", lead).alias("a"), F.greatest("node", lead).alias("b")).filter("a < b")
         found = _similar_pairs(pairs.distinct(), texts)
-        links = materialize(found if links is None else found.unionByName(links))
-        groups = materialize(connected_components(links))
+        links = store(found if links is None else found.unionByName(links))
+        groups = store(connected_components(links))
+    if groups is None:
+        groups = copies.select("node", F.col("node").alias("component")).limit(0)
     classes = member.join(groups, "node", "left").select(F.col("id"), F.coalesce("component", "node", "id").alias("class_id"))
     return classes.withColumnRenamed("id", "doc_id")
 
@@ -204,7 +210,7 @@ def duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 def drop_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each class: that with the smallest id.
     Rows that share an id stay or go together."""
-    gone = materialize(duplicate_classes(docs).filter("doc_id <> class_id").select("doc_id").distinct())
+    gone = store(duplicate_classes(docs).filter("doc_id <> class_id").select("doc_id").distinct())
     return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
 
 
