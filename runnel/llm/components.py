@@ -27,17 +27,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = store(
         links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     )
-    state = None
-    while True:
-        now = edges.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state or not now[0]:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
-                edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-            )
-        state = now
+    while not _settled(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         near = _smallest(both, "a", "b").select(F.col("a").alias("b"), F.least("a", "m").alias("m"))
         large = store(edges.join(near, "b").select("a", F.col("m").alias("b")).distinct())
         near = _smallest(large, "a", "b")
         small = large.join(near, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).filter("a <> b")
         edges = store(near.withColumnRenamed("m", "b").unionByName(small).distinct())
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+        edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    )
+
+
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node points to one smaller node that points nowhere."""
+    roles = edges.select(F.col("a").alias("node"), F.lit(1).alias("points"), F.lit(0).alias("met")).unionByName(
+        edges.select(F.col("b").alias("node"), F.lit(0).alias("points"), F.lit(1).alias("met"))
+    )
+    return roles.groupBy("node").agg(F.sum("points").alias("points"), F.max("met").alias("met")).filter("points + met > 1").isEmpty()

@@ -37,7 +37,7 @@ SIMILARITY = 0.8
 BANDS, ROWS = 24, 5
 COORDINATES = BANDS * ROWS
 #: Leaders are the smallest ids after these bits are flipped, one order a round.
-_ORDERS = (0, 0x2AAAAAAAAAAAAAAA, 0x1999999999999999)
+_ORDERS = (0, 0x2AAAAAAAAAAAAAAA)
 _MASK32 = np.uint64(0xFFFFFFFF)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _EMPTY = np.uint64(2**64 - 1)
