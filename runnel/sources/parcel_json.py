@@ -24,9 +24,14 @@ STATUS_MALFORMED = "malformed"
 
 
 def parse_body(body: Column) -> Column:
-    """Variant of a well-formed body (one JSON object), else null."""
-    object_shape = body.rlike(r"^\s*\{") & body.rlike(r"\}\s*$")
-    return F.when(object_shape, F.try_parse_json(body))
+    """Variant of a well-formed body (one JSON object), else null.
+
+    The parser ignores what follows the first value, so the body is parsed as
+    one of two fields; anything beyond a single value breaks or adds to them."""
+    whole = F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit(',"end":1}')))
+    value = F.try_variant_get(whole, "$.body", "variant")
+    fields = F.size(F.try_variant_get(whole, "$", "map<string,variant>"))
+    return F.when((fields == 2) & F.schema_of_variant(value).startswith("OBJECT"), value)
 
 
 def parse_records(lines: DataFrame, body: str = "body", keep=("line_id",)) -> DataFrame:
@@ -72,7 +77,7 @@ def _leaf_kind(value: Column) -> Column:
     )
 
 
-def infer_leaf_types(lines: DataFrame, body: str = "body", max_depth: int = 64) -> DataFrame:
+def infer_leaf_types(lines: DataFrame, body: str = "body") -> DataFrame:
     """One row per leaf field path of the well-formed bodies: ``path``
     (names joined by '.') and ``type``.
 
@@ -87,7 +92,7 @@ def infer_leaf_types(lines: DataFrame, body: str = "body", max_depth: int = 64)
     frontier = lines.select(parse_body(F.col(body)).alias("_v")).filter(F.col("_v").isNotNull())
     frontier = frontier.select(F.lit("").alias("_prefix"), "_v")
     seen = None
-    for _ in range(max_depth):
+    while True:
         entries = frontier.lateralJoin(spark.tvf.variant_explode(F.col("_v").outer())).select(
             F.concat(F.col("_prefix"), F.col("key")).alias("path"),
             F.col("value"),

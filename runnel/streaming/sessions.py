@@ -25,20 +25,20 @@ from runnel.sources.clicks import STATUS_OK, with_parsed_time
 NO_LOSS_DELAY = "31 days"
 
 
-def valid_click_stream(raw: DataFrame, delay: str = NO_LOSS_DELAY) -> DataFrame:
+def valid_click_stream(raw: DataFrame, delay: str | None = None) -> DataFrame:
     """Usable clicks, each click_id once: ``click_id, user_id, event_time,
     page, device, t, ts`` (``ts`` is ``t`` as a timestamp, the watermark
-    column).  Copies arriving within the watermark delay are dropped by the
-    de-duplication state; later copies fall behind the watermark."""
+    column).  Without a ``delay`` every click_id is remembered and no click is
+    ever late, whatever times other devices report; use the RocksDB state store
+    for long streams.  With one, clicks behind the watermark are dropped."""
     parsed = with_parsed_time(raw).filter(F.col("status") == STATUS_OK)
     timed = parsed.withColumn("t", whole_seconds(F.col("event_time"))).withColumn(
         "ts", F.timestamp_seconds("t")
     )
-    return (
-        timed.select("click_id", "user_id", "event_time", "page", "device", "t", "ts")
-        .withWatermark("ts", delay)
-        .dropDuplicatesWithinWatermark(["click_id"])
-    )
+    clicks = timed.select("click_id", "user_id", "event_time", "page", "device", "t", "ts")
+    if delay is None:
+        return clicks.dropDuplicates(["click_id"])
+    return clicks.withWatermark("ts", delay).dropDuplicatesWithinWatermark(["click_id"])
 
 
 def gap_session_stream(raw: DataFrame, gap: int = DEFAULT_GAP, delay: str = NO_LOSS_DELAY) -> DataFrame:

@@ -63,3 +63,17 @@ def test_struct_columns_detected(spark):
     assert D.date_struct_columns(df) == ["s"]
     assert D.date_structs_to_string(df).schema["s"].dataType.simpleString() == "string"
     assert df.select(F.col("id")).count() == 1
+
+
+def test_a_line_is_exactly_one_object(spark):
+    # lines broken on purpose
+    bad = ['{"MODEL":"a"}{"MODEL":"b"}', '{"MODEL":"a"} x}', '{"MODEL":"a"},"x":{"b":1}', "[1]", "1", "", None, '{"MODEL":']
+    lines = spark.createDataFrame(list(enumerate(['{"MODEL":"a"}', ' {"MODEL" : "a"} ', *bad])), "line_id long, body string")
+    status = {r.line_id: r.status for r in PJ.parse_records(lines).collect()}
+    assert status == {0: "ok", 1: "ok"} | {k: "malformed" for k in range(2, 2 + len(bad))}
+
+
+def test_leaves_are_found_at_any_depth(spark):
+    body = '{"a":' * 70 + "1" + "}" * 70
+    found = PJ.infer_leaf_types(spark.createDataFrame([(body,)], "body string")).collect()
+    assert [tuple(r) for r in found] == [(".".join("a" * 70), "bigint")]

@@ -74,3 +74,15 @@ def test_word_stream_equals_batch(spark, sf0001):
     got = SW.current_counts(spark, sink)
     batch = lines.select(F.explode(F.split("value", " ", -1)).alias("word")).groupBy("word").count()
     assert rows_of(got) == rows_of(batch.select("word", F.col("count").cast("long")))
+
+
+def test_a_click_dated_ahead_drops_no_others(spark, tmp_path):
+    # clicks made up for the test: the first device's clock is a year ahead
+    schema = "click_id long, user_id string, click_time string, page string, device string, ingest_time timestamp"
+    times = ["2027-03-01T00:00:00Z", "2026-03-01T00:00:00Z", "2026-03-02T00:00:00Z", "2026-03-02T00:00:00Z"]
+    for k, time in enumerate(times):
+        row = (min(k, 2), "u", time, "/", "web", None)
+        spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+        raw = spark.readStream.schema(schema).parquet(str(tmp_path / "in"))
+        SS.run_available(SS.valid_click_stream(raw), str(tmp_path / "out"), str(tmp_path / "state"))
+    assert sorted(r.click_id for r in spark.read.parquet(str(tmp_path / "out")).collect()) == [0, 1, 2]
