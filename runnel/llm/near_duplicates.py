@@ -10,9 +10,11 @@ Jaccard similarity.
 
 Documents whose coordinates agree on a whole band are candidates.  Within a
 bucket of candidates everything is first compared with one leader; only what is
-still in different groups afterwards is compared pair by pair.  So a group of
-thousands of copies costs a few comparisons each, and no link is lost.  Every
-link is checked on the texts themselves.
+still in different groups afterwards is compared pair by pair, and there only
+pairs whose whole sketches agree about as often as those of near-duplicates do.  So
+a group of thousands of copies costs a few comparisons each.  A pair at the least
+similarity is missed with a chance of about one in ten thousand; more similar ones
+hardly ever.  Every link is checked on the texts themselves.
 
 Words are runs of digits, ASCII letters and characters beyond ASCII in lower
 case.  A text of one to four words is one shingle.  Texts without words are
@@ -24,7 +26,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runnel.llm.components import connected_components
@@ -35,7 +37,10 @@ from runnel.sources.tables import read_table
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 24, 5
-COORDINATES = BANDS * ROWS
+#: Twice what the bands take; the rest sharpens the comparison of whole sketches.
+COORDINATES = 2 * BANDS * ROWS
+#: Coordinates in which near-duplicates may differ: more than four standard deviations above the mean at ``SIMILARITY``.
+DIFFERENT = 72
 #: Leaders are the smallest ids after these bits are flipped, one order a round.
 _ORDERS = (0, 0x2AAAAAAAAAAAAAAA)
 _MASK32 = np.uint64(0xFFFFFFFF)
@@ -105,13 +110,30 @@ def _throw(out: np.ndarray, owner: np.ndarray, value: np.ndarray, weight: np.nda
 
 def _bands(sketch: np.ndarray) -> np.ndarray:
     """One bucket number for each band of each text."""
-    parts = sketch.reshape(len(sketch), BANDS, ROWS)
+    parts = sketch[:, : BANDS * ROWS].reshape(len(sketch), BANDS, ROWS)
     bucket = np.arange(BANDS, dtype=np.uint64) + np.zeros((len(sketch), 1), np.uint64)
     for k in range(ROWS):
         bucket = mix(bucket * _STEP + parts[:, :, k])
     return bucket.view(np.int64)
 
 
+def _marks(sketch: np.ndarray) -> np.ndarray:
+    """Four bits of each coordinate, sixteen coordinates to a number."""
+    bits = (sketch & np.uint64(15)).reshape(len(sketch), -1, 16) << (np.arange(16, dtype=np.uint64) * np.uint64(4))
+    return np.bitwise_or.reduce(bits, axis=2).view(np.int64)
+
+
+def _differences(a: str, b: str) -> Column:
+    """In how many coordinates two columns of marks differ."""
+    total = F.lit(0)
+    for k in range(COORDINATES // 16):
+        unlike = F.col(a)[k].bitwiseXOR(F.col(b)[k])
+        folded = unlike.bitwiseOR(F.shiftrightunsigned(unlike, 1))
+        folded = folded.bitwiseOR(F.shiftrightunsigned(folded, 2))
+        total = total + F.bit_count(folded.bitwiseAND(F.lit(0x1111111111111111)))
+    return total
+
+
 def _sketch_batches(batches):
     for batch in batches:
         data, offsets = text_buffer(batch.column(1))
@@ -131,8 +153,10 @@ def _sketch_batches(batches):
             bands = pa.ListArray.from_arrays(
                 pa.array(np.append(0, np.cumsum(sized)), pa.int32()), pa.array(_bands(sketch)[words > 0].ravel(), pa.int64())
             )
+            marks = _marks(sketch)
+            marks = pa.ListArray.from_arrays(pa.array(np.arange(b - a + 1) * marks.shape[1], pa.int32()), pa.array(marks.ravel()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(a, b - a), *(pa.array(x.view(np.int64)) for x in content), bands], ["id", "c1", "c2", "bands"]
+                [batch.column(0).slice(a, b - a), *(pa.array(x.view(np.int64)) for x in content), bands, marks], ["id", "c1", "c2", "bands", "marks"]
             )
 
 
@@ -171,7 +195,7 @@ def duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     """``doc_id, class_id`` for each row of ``docs``; the class is named by its
     smallest id.  Classes are the connected components of all links."""
     rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.lower(text).alias("text"))
-    drawn = store(rows.mapInArrow(_sketch_batches, "id long, c1 long, c2 long, bands array<long>"))
+    drawn = store(rows.mapInArrow(_sketch_batches, "id long, c1 long, c2 long, bands array<long>, marks array<long>"))
     copies = store(drawn.filter("id is not null").groupBy("c1", "c2").agg(F.min("id").alias("node")))
     member = drawn.select("id", "c1", "c2").join(copies, ["c1", "c2"], "left").select("id", "node")
     filed = drawn.join(copies, (drawn.id == copies.node) & (drawn.c1 == copies.c1) & (drawn.c2 == copies.c2), "left_semi").select(
@@ -191,10 +215,11 @@ def duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         if split.isEmpty():  # every bucket lies within one class
             break
         if flipped is None:
-            left = now.join(split.select("bucket"), "bucket")
-            pairs = left.select("bucket", F.col("node").alias("a"), F.col("own").alias("x")).join(
-                left.select("bucket", F.col("node").alias("b"), F.col("own").alias("y")), "bucket"
-            ).filter("a < b and x <> y").select("a", "b")
+            marks = drawn.select(F.col("id").alias("node"), "marks").dropDuplicates(["node"])
+            left = store(now.join(split.select("bucket"), "bucket").join(marks, "node"))
+            side = lambda node, own, marks: left.select("bucket", F.col("node").alias(node), F.col("own").alias(own), F.col("marks").alias(marks))
+            near = _differences("marks_a", "marks_b") <= DIFFERENT
+            pairs = side("a", "x", "marks_a").join(side("b", "y", "marks_b"), "bucket").filter(F.expr("a < b and x <> y") & near).select("a", "b")
         else:
             lead = F.col("lead").bitwiseXOR(F.lit(flipped))
             pairs = now.join(split, "bucket").select(F.least("node", lead).alias("a"), F.greatest("node", lead).alias("b")).filter("a < b")
