@@ -40,6 +40,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from runnel.sources.tables import materialize
+
 DEFAULT_GAP = 1800
 DEFAULT_MAX_LENGTH = 7200
 DAY = 86400
@@ -214,6 +216,29 @@ def number_sessions(
     return sessions.withColumn("session_no", F.row_number().over(w).cast("int"))
 
 
+def sessionize(
+    df: DataFrame, keys: Sequence[str], t: str, gap: int = DEFAULT_GAP, max_length: int | None = DEFAULT_MAX_LENGTH
+) -> DataFrame:
+    """The rows of ``df`` with ``session_no`` (1-based per key) and
+    ``session_start`` (epoch seconds), by the gap and the rolling cap, or by the
+    gap alone if ``max_length`` is None.
+
+    ``t`` is a column of whole epoch seconds.  Keys compare exactly and null is a
+    key of its own; rows without a time are kept with null sessions.  ``df`` is
+    read twice, so callers materialize what is costly to compute.
+    """
+    rows = df.withColumn("_key", F.struct(*keys)).withColumn("_t", F.col(t))
+    seconds = second_counts(rows.filter("_t is not null"), ["_key"], "_t")
+    gs = gap_sessions(seconds, ["_key"], "_t", gap)
+    if max_length is None:
+        found = gs.select("_key", "_t", (F.col("gap_no") + 1).cast("int").alias("session_no"), F.col("gap_start").alias("session_start"))
+    else:
+        rolled = materialize(rolling_session_starts(materialize(gs), ["_key"], "_t", max_length))
+        numbers = number_sessions(rolled, ["_key"], "_t").select("_key", "session_start", "session_no")
+        found = rolled.select("_key", "_t", "session_start").join(numbers, ["_key", "session_start"])
+    return rows.join(found, ["_key", "_t"], "left").select(*df.columns, "session_no", "session_start")
+
+
 def session_label(user, number) -> "F.Column":
     """``user + ' session_val----->' + number``; null when the user is null."""
     return F.concat(F.col(user).cast("string"), F.lit(LABEL_SEPARATOR), F.col(number).cast("string"))

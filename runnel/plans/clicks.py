@@ -341,6 +341,12 @@ def events_gap_sessions(spark: SparkSession, base: str, gap: int = S.DEFAULT_GAP
     ev = read_table(spark, base, "events").filter(
         F.col("user_id").isNotNull() & F.col("ts").isNotNull()
     ).select("event_id", "user_id", "ts", ntz_whole_seconds(F.col("ts")).alias("t"))
-    gs = S.gap_sessions(S.second_counts(ev, USER, "t"), USER, "t", gap)
-    frame = gs.select("user_id", "t", (F.col("gap_no") + 1).cast("int").alias("session_no"))
-    return ev.join(frame, on=["user_id", "t"]).select("event_id", "user_id", "ts", "session_no")
+    return S.sessionize(ev, USER, "t", gap, None).select("event_id", "user_id", "ts", "session_no")
+
+
+def sessions_rolling_by_device(spark: SparkSession, base: str) -> DataFrame:
+    """Rolling-cap sessions of each user on each device; no device is a device of its own."""
+    clicks = materialize(valid_clicks(read_table(spark, base, "click_log")).select("click_id", "user_id", "device", "t"))
+    return S.sessionize(clicks, ["user_id", "device"], "t").select(
+        "click_id", "user_id", "device", "session_no", F.timestamp_seconds("session_start").alias("session_start")
+    )

@@ -205,3 +205,16 @@ STREAM_CLICK_INGEST = (
 SELECT click_id, user_id, make_timestamp(us) AS event_time, page, device FROM vc
 """
 )
+
+# Clicks whose user is the pair of user and device; ``own`` is the user alone.
+_DEVICE_CLICKS = (
+    "SELECT click_id, user_id AS own, device, t, user_id || chr(31) || coalesce(device, chr(30)) AS user_id FROM ("
+    + VALID_CLICKS + ")"
+)
+
+SESSIONS_ROLLING_BY_DEVICE = (
+    "WITH s AS (" + SESSION_WALK.replace(VALID_CLICKS, _DEVICE_CLICKS) + "), vc AS (" + _DEVICE_CLICKS + r""")
+SELECT vc.click_id, vc.own AS user_id, vc.device, s.rno::INT AS session_no, to_timestamp(s.anchor) AS session_start
+FROM vc JOIN s USING (user_id, t)
+"""
+)

@@ -43,3 +43,14 @@ WITH l AS (SELECT unnest(string_split(text, chr(10))) AS line FROM documents WHE
 SELECT word, count(*)::BIGINT AS count FROM (SELECT unnest(string_split(line, ' ')) AS word FROM l)
 GROUP BY word
 """
+
+WORD_COUNT_PER_DAY = f"""
+SELECT (loaded_at AT TIME ZONE 'UTC')::DATE AS day, word, count(*)::BIGINT AS count FROM ({_TOKENS}) GROUP BY ALL
+"""
+
+WORD_TF_IDF = f"""
+WITH c AS (SELECT file_name, word, count(*)::BIGINT AS count FROM ({_TOKENS}) GROUP BY ALL)
+SELECT file_name, word, count,
+       count * ln((SELECT count(DISTINCT file_name) FROM text_lines) / count(*) OVER (PARTITION BY word)) AS tf_idf
+FROM c
+"""
