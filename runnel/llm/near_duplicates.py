@@ -10,10 +10,10 @@ Jaccard similarity.
 
 Documents whose coordinates agree on a whole band are candidates.  Within a
 bucket of candidates everything is first compared with one leader; only what is
-still in different groups afterwards is compared pair by pair, and there only
-pairs whose whole sketches agree about as often as those of near-duplicates do.  So
-a group of thousands of copies costs a few comparisons each.  A pair at the least
-similarity is missed with a chance of about one in ten thousand; more similar ones
+still in different groups afterwards is compared pair by pair.  There, odd sketches
+(Mitzenmacher, Pagh and Pham, 2014) tell in how many shingles two texts differ, and
+only pairs that can be near-duplicates go on.  So a group of thousands of copies
+costs a few comparisons each.  A pair at the least similarity is missed with a chance of about one in ten thousand; more similar ones
 hardly ever.  Every link is checked on the texts themselves.
 
 Words are runs of digits, ASCII letters and characters beyond ASCII in lower
@@ -37,12 +37,13 @@ from runnel.sources.tables import read_table
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 24, 5
-#: Twice what the bands take; the rest sharpens the comparison of whole sketches.
-COORDINATES = 2 * BANDS * ROWS
-#: Coordinates in which near-duplicates may differ: more than four standard deviations above the mean at ``SIMILARITY``.
-DIFFERENT = 72
+COORDINATES = BANDS * ROWS
+#: Bits of an odd sketch; it takes in at most as many shingles, a sample of those of longer texts.
+BITS = 1024
 #: Leaders are the smallest ids after these bits are flipped, one order a round.
 _ORDERS = (0, 0x2AAAAAAAAAAAAAAA)
+#: What pairs are compared by before their texts are: ``odder`` takes half the shingles that ``odd`` does.
+_DRAWN = {"size": "long", "level": "long", "surplus": "double", "odd": "array<long>", "odder": "array<long>"}
 _MASK32 = np.uint64(0xFFFFFFFF)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _EMPTY = np.uint64(2**64 - 1)
@@ -110,28 +111,46 @@ def _throw(out: np.ndarray, owner: np.ndarray, value: np.ndarray, weight: np.nda
 
 def _bands(sketch: np.ndarray) -> np.ndarray:
     """One bucket number for each band of each text."""
-    parts = sketch[:, : BANDS * ROWS].reshape(len(sketch), BANDS, ROWS)
+    parts = sketch.reshape(len(sketch), BANDS, ROWS)
     bucket = np.arange(BANDS, dtype=np.uint64) + np.zeros((len(sketch), 1), np.uint64)
     for k in range(ROWS):
         bucket = mix(bucket * _STEP + parts[:, :, k])
     return bucket.view(np.int64)
 
 
-def _marks(sketch: np.ndarray) -> np.ndarray:
-    """Four bits of each coordinate, sixteen coordinates to a number."""
-    bits = (sketch & np.uint64(15)).reshape(len(sketch), -1, 16) << (np.arange(16, dtype=np.uint64) * np.uint64(4))
-    return np.bitwise_or.reduce(bits, axis=2).view(np.int64)
+def _odd_sketches(owner: np.ndarray, value: np.ndarray, level: np.ndarray) -> np.ndarray:
+    """Bits that tell of which shingle numbers a text has an odd count.  One in
+    ``2 ** level`` shingles is taken, the same ones in every text."""
+    spread = mix(value ^ _STEP)
+    taken = (spread >> np.uint64(10)) & ((np.uint64(1) << level[owner]) - np.uint64(1)) == 0
+    place, bit = (owner * BITS + (spread % np.uint64(BITS)).astype(np.int64))[taken], np.uint64(1)
+    out = np.zeros(len(level) * BITS // 64, np.uint64)
+    np.bitwise_xor.at(out, place // 64, bit << (place % 64).astype(np.uint64))
+    return out.reshape(len(level), -1)
 
 
-def _differences(a: str, b: str) -> Column:
-    """In how many coordinates two columns of marks differ."""
-    total = F.lit(0)
-    for k in range(COORDINATES // 16):
-        unlike = F.col(a)[k].bitwiseXOR(F.col(b)[k])
-        folded = unlike.bitwiseOR(F.shiftrightunsigned(unlike, 1))
-        folded = folded.bitwiseOR(F.shiftrightunsigned(folded, 2))
-        total = total + F.bit_count(folded.bitwiseAND(F.lit(0x1111111111111111)))
-    return total
+def _may_be_similar() -> Column:
+    """Whether texts ``a`` and ``b`` can be near-duplicates, by their odd sketches.
+
+    Similar sets differ in at most a ninth of their joint size.  Weights of repeated
+    shingles can make up for as many more as the smaller surplus.  Sketches differ in
+    no more bits than shingles; for samples, four standard deviations are allowed."""
+    share = (1 - SIMILARITY) / (1 + SIMILARITY)
+    surplus = F.least("surplus_a", "surplus_b")
+    most = (F.col("size_a") + F.col("size_b") + surplus) * share + surplus
+    level = F.greatest("level_a", "level_b")
+    rate = F.pow(F.lit(0.5), level)
+    allowed = most * rate + 4 * F.sqrt(most * rate * (1 - rate))
+    a, b = (F.when(F.col(f"level_{s}") == level, F.col(f"odd_{s}")).otherwise(F.col(f"odder_{s}")) for s in "ab")
+    unlike = sum((F.bit_count(a[k].bitwiseXOR(b[k])) for k in range(BITS // 64)), F.lit(0))
+    fits = F.abs(F.col("size_a") - F.col("size_b")) <= most
+    return fits & ((F.abs(F.col("level_a") - F.col("level_b")) > 1) | (unlike <= allowed + 1e-6))
+
+
+def _lists(rows: np.ndarray) -> pa.ListArray:
+    """A matrix as a column of lists."""
+    ends = np.arange(len(rows) + 1) * rows.shape[1]
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(rows.ravel().view(np.int64)))
 
 
 def _sketch_batches(batches):
@@ -140,7 +159,8 @@ def _sketch_batches(batches):
         for a, b in blocks(offsets):
             hashes, counts = word_hashes(data, offsets[a : b + 1], ALPHANUMERIC)
             owner, value, times = shingles(hashes, counts)
-            sketch = sketches(owner, value, weights(times), b - a)
+            weight = weights(times)
+            sketch = sketches(owner, value, weight, b - a)
             words = np.diff(counts)
             place = np.arange(len(hashes)) - np.repeat(counts[:-1], words)
             content = [np.zeros(b - a, np.uint64) for _ in range(2)]
@@ -153,10 +173,20 @@ def _sketch_batches(batches):
             bands = pa.ListArray.from_arrays(
                 pa.array(np.append(0, np.cumsum(sized)), pa.int32()), pa.array(_bands(sketch)[words > 0].ravel(), pa.int64())
             )
-            marks = _marks(sketch)
-            marks = pa.ListArray.from_arrays(pa.array(np.arange(b - a + 1) * marks.shape[1], pa.int32()), pa.array(marks.ravel()))
+            size = np.bincount(owner, minlength=b - a)
+            level = np.ceil(np.log2(np.maximum(size / BITS, 1))).astype(np.uint64)
+            odd, odder = (_lists(_odd_sketches(owner, value, level + np.uint64(k))) for k in (0, 1))
+            surplus = np.bincount(owner, weight - 1, b - a)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(a, b - a), *(pa.array(x.view(np.int64)) for x in content), bands, marks], ["id", "c1", "c2", "bands", "marks"]
+                [
+                    batch.column(0).slice(a, b - a),
+                    *(pa.array(x.view(np.int64)) for x in content),
+                    bands,
+                    *(pa.array(x) for x in (size, level.view(np.int64), surplus)),
+                    odd,
+                    odder,
+                ],
+                ["id", "c1", "c2", "bands", *_DRAWN],
             )
 
 
@@ -195,7 +225,8 @@ def duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     """``doc_id, class_id`` for each row of ``docs``; the class is named by its
     smallest id.  Classes are the connected components of all links."""
     rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.lower(text).alias("text"))
-    drawn = store(rows.mapInArrow(_sketch_batches, "id long, c1 long, c2 long, bands array<long>, marks array<long>"))
+    columns = ", ".join(f"{name} {kind}" for name, kind in _DRAWN.items())
+    drawn = store(rows.mapInArrow(_sketch_batches, f"id long, c1 long, c2 long, bands array<long>, {columns}"))
     copies = store(drawn.filter("id is not null").groupBy("c1", "c2").agg(F.min("id").alias("node")))
     member = drawn.select("id", "c1", "c2").join(copies, ["c1", "c2"], "left").select("id", "node")
     filed = drawn.join(copies, (drawn.id == copies.node) & (drawn.c1 == copies.c1) & (drawn.c2 == copies.c2), "left_semi").select(
@@ -215,11 +246,12 @@ def duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         if split.isEmpty():  # every bucket lies within one class
             break
         if flipped is None:
-            marks = drawn.select(F.col("id").alias("node"), "marks").dropDuplicates(["node"])
-            left = store(now.join(split.select("bucket"), "bucket").join(marks, "node"))
-            side = lambda node, own, marks: left.select("bucket", F.col("node").alias(node), F.col("own").alias(own), F.col("marks").alias(marks))
-            near = _differences("marks_a", "marks_b") <= DIFFERENT
-            pairs = side("a", "x", "marks_a").join(side("b", "y", "marks_b"), "bucket").filter(F.expr("a < b and x <> y") & near).select("a", "b")
+            sketched = drawn.select(F.col("id").alias("node"), "bands", *_DRAWN).dropDuplicates(["node"])
+            left = store(now.join(split.select("bucket"), "bucket").join(sketched, "node"))
+            a, b = (left.select("bucket", *(F.col(c).alias(f"{c}_{s}") for c in ("node", "own", "bands", *_DRAWN))) for s in "ab")
+            first = F.expr("bucket = array_min(array_intersect(bands_a, bands_b))")  # of the buckets that both are in
+            pairs = a.join(b, "bucket").filter(F.expr("node_a < node_b and own_a <> own_b") & _may_be_similar() & first)
+            pairs = pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
         else:
             lead = F.col("lead").bitwiseXOR(F.lit(flipped))
             pairs = now.join(split, "bucket").select(F.least("node", lead).alias("a"), F.greatest("node", lead).alias("b")).filter("a < b")

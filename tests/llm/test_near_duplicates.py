@@ -45,3 +45,22 @@ def test_components_of_chains_and_stars(spark):
     links = [(k, k + 1) for k in range(10, 30)] + [(50, k) for k in range(51, 80)] + [(5, 5), (None, 3)]
     found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
     assert {r.node: r.component for r in found} == {k: 10 for k in range(10, 31)} | {k: 50 for k in range(50, 80)}
+
+
+def test_sketches_let_every_similar_pair_pass(spark):
+    """Sets that differ in just a ninth of their joint size, at every sampling level, and some that differ in more."""
+    rng = np.random.default_rng(2)
+    rows, expected = [], []
+    for size in (1, 9, 90, 900, 1100, 9000, 40_000):
+        for changed, similar in ((size // 9, True), (size // 2 + 1, False)):
+            value = rng.integers(1, 2**63, size + changed, dtype=np.uint64)
+            owner, value = np.repeat([0, 1], size), np.append(value[:size], value[changed:])
+            level = np.full(2, max(0, np.ceil(np.log2(size / near_duplicates.BITS))), np.uint64)
+            odd, odder = (near_duplicates._odd_sketches(owner, value, level + np.uint64(k)).view(np.int64).tolist() for k in (0, 1))
+            row = {}
+            for k, side in enumerate("ab"):
+                row |= {f"size_{side}": size, f"level_{side}": int(level[k]), f"surplus_{side}": 0.0, f"odd_{side}": odd[k], f"odder_{side}": odder[k]}
+            rows.append(row | {"n": len(rows)})
+            expected.append(similar)
+    found = spark.createDataFrame(rows).withColumn("may", near_duplicates._may_be_similar()).orderBy("n").collect()
+    assert [r.may for r in found] == expected
