@@ -203,7 +203,7 @@ def learn(labelled: DataFrame, lang: str = "lang", text: str = "text") -> Models
     sample = materialize(rows.filter(drawn))
     counted = sample.mapInArrow(_gram_batches, "lang string, n long, gram long, shorter long, context long, times long")
     counted = counted.groupBy("lang", "n", "gram", "shorter", "context").agg(F.sum("times").alias("times"))
-    table = counted.toPandas()
+    table = counted.toArrow().to_pandas(strings_to_categorical=True, split_blocks=True, self_destruct=True)  # no Python object for each count
     if table.empty:
         return None
     for c in ("gram", "shorter", "context"):
