@@ -1,14 +1,17 @@
 """Main text of web pages with a tree-structured graphical model.
 
 Every block element of a page is a node that is content or is not.  A node's
-potential comes from its class names, length and share of link text; a potential
+potential comes from its class names, length, share of link text and the amount of
+prose that stands directly in it; a potential
 between parent and child says how often an element of this kind is content within
 content, and within something else.  Messages pass once up and once down the tree
 and give each node's probability of being content, its marginal.
 
 The model is trained from labelled pages: those whose markup says where the
 article is (``article``, ``main``, ``itemprop="articleBody"``).  Nodes within it
-are content but for menus, forms, notices, adverts and comments.  It learns from a
+are content but for menus, forms, notices, adverts and comments.  Each of them is
+learned in three forms: as it is, with its article in a plain ``div``, and with the
+article's parts directly in the element around it.  The model learns from a
 bounded number of pages and applies to pages with and without such markup.  Pages
 in common layouts, written by rule, are learned with them, so that the model knows
 parts which the given pages lack.
@@ -21,6 +24,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from copy import copy
 from html import unescape
 from math import log
 
@@ -34,6 +38,8 @@ from runnel.sources.tables import read_table
 SAMPLE = 4000
 #: The most that size or links count for, in log odds.
 WEAK = 1.0
+#: The most that the amount of prose counts for, in log odds.
+PROSE = 3.0
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -90,7 +96,11 @@ class Page:
                     self._open(stack, tag, m["rest"])
         self._add(html[at:], stack[-1], in_link)
         self._flush(stack[-1])
+        #: Text outside links that stands in a node or in its own paragraphs, lists and tables.
+        self.prose = [size - linked for size, linked in zip(self.length, self.linked)]
         for k in range(len(self.parent) - 1, 0, -1):
+            if self.tags[k] in _PROSE:
+                self.prose[self.parent[k]] += self.prose[k]
             self.length[self.parent[k]] += self.length[k]
             self.linked[self.parent[k]] += self.linked[k]
 
@@ -120,6 +130,8 @@ class Page:
         names = " ".join(_NAMES.findall(rest)).lower() if rest else ""
         self.parent.append(stack[-1])
         self.tags.append(tag)
+        if tag in _ARTICLE:  # says as much as a class name
+            names += f" {tag}"
         self.words.append(frozenset(_WORD.findall(names)) if names else frozenset())
         self.length.append(0)
         self.linked.append(0)
@@ -133,12 +145,13 @@ class Page:
                 return
 
     def features(self) -> list[list[str]]:
-        """Class names of each node, and for containers also length and share of links.
+        """Class names of each node, and for containers also length, share of links and prose.
         Paragraphs and the like are judged by what they stand in: many of them are
         alike, and each would count as evidence of its own."""
         return [
-            [f"name {w}" for w in words] + ([] if tag in _PROSE else [f"size {size.bit_length()}", f"links {4 * linked // size if size else 5}"])
-            for tag, words, size, linked in zip(self.tags, self.words, self.length, self.linked)
+            [f"name {w}" for w in words]
+            + ([] if tag in _PROSE else [f"size {size.bit_length()}", f"links {4 * linked // size if size else 5}", f"prose {prose.bit_length()}"])
+            for tag, words, size, linked, prose in zip(self.tags, self.words, self.length, self.linked, self.prose)
         ]
 
     def labels(self) -> list[int] | None:
@@ -147,9 +160,27 @@ class Page:
         for k in range(1, len(self.tags)):
             up, tag, words = self.parent[k], self.tags[k], self.words[k]
             aside.append(aside[up] or tag in _ASIDE_TAGS or bool(words & _ASIDE_WORDS))
-            out.append(int(not aside[k] and (out[up] or tag in _ARTICLE or bool(words & _ARTICLE))))
+            out.append(int(not aside[k] and (out[up] or bool(words & _ARTICLE))))
         return out if any(out) else None
 
+    def forms(self, labels: list[int]) -> Iterator[tuple[Page, list[int], set[int]]]:
+        """This page, then with plain ``div`` elements where it marks its article, then
+        without these elements: page, labels and the nodes that are left out."""
+        yield self, labels, set()
+        marks = {k for k, label in enumerate(labels) if label and self.words[k] & _ARTICLE}
+        plain = copy(self)
+        plain.tags = ["div" if k in marks else tag for k, tag in enumerate(self.tags)]
+        plain.words = [frozenset() if k in marks else words for k, words in enumerate(self.words)]
+        yield plain, labels, set()
+        outer = {k for k in marks if not labels[self.parent[k]]}
+        bare, labels = copy(plain), labels.copy()
+        bare.parent = [self.parent[up] if up in outer else up for up in self.parent]
+        bare.prose = self.prose.copy()
+        for k in outer:
+            labels[self.parent[k]] = 1
+            bare.prose[self.parent[k]] += self.prose[k]
+        yield bare, labels, outer
+
 
 def _typical_pages() -> Iterator[str]:
     """Pages made up to show the usual parts around and within an article."""
@@ -170,9 +201,15 @@ def count_page(html: str) -> Counter:
     labels = page.labels()
     if not labels:
         return Counter()
-    counts = Counter((f, label) for features, label in zip(page.features(), labels) for f in features)
-    counts.update((f"> {labels[up]} {tag}", label) for up, tag, label in zip(page.parent[1:], page.tags[1:], labels[1:]))
-    counts.update(("node", label) for label in labels)
+    counts: Counter = Counter()
+    for form, labels, left_out in page.forms(labels):
+        features = form.features()
+        for k, label in enumerate(labels):
+            if k not in left_out:
+                counts.update((f, label) for f in features[k])
+                counts["node", label] += 1
+                if k:
+                    counts[f"> {labels[form.parent[k]]} {form.tags[k]}", label] += 1
     return counts
 
 
@@ -183,11 +220,17 @@ class Model:
         typical = sum((count_page(html) for html in _typical_pages()), Counter())
         weight = max(1.0, 0.05 * (counts[("node", 0)] + counts[("node", 1)]) / (typical[("node", 0)] + typical[("node", 1)]))
         counts = Counter({k: counts[k] + weight * typical[k] for k in {*counts, *typical}})
-        nodes = [counts[("node", k)] for k in (0, 1)]
         names = {f for f, _ in counts}
-        odds = {f: log((counts[(f, 1)] + 1) / (nodes[1] + 2)) - log((counts[(f, 0)] + 1) / (nodes[0] + 2)) for f in names if f[0] != ">"}
+        # every node can have names, only containers have the others
+        nodes = {kind: [sum(n for (f, label), n in counts.items() if label == k and f.startswith(among)) for k in (0, 1)] for kind, among in (("name", "node"), ("size", "size "), ("links", "size "), ("prose", "size "))}
         # sizes and links say less than names do
-        self.odds = {f: x if f.startswith("name ") else max(-WEAK, min(WEAK, x)) for f, x in odds.items()}
+        most = {"name": 30.0, "size": WEAK, "links": WEAK, "prose": PROSE}
+        self.odds = {}
+        for f in names:
+            kind = f.split()[0]
+            if kind in most:
+                x = log((counts[(f, 1)] + 1) / (nodes[kind][1] + 2)) - log((counts[(f, 0)] + 1) / (nodes[kind][0] + 2))
+                self.odds[f] = max(-most[kind], min(most[kind], x))
         self.below = {tag: self._chances(counts, tag) for tag in {f.split()[2] for f in names if f[0] == ">"}}
         self.other = self._chances(counts, "div")
 
@@ -206,7 +249,6 @@ class Model:
             odds = max(-30.0, min(30.0, sum(self.odds.get(f, 0.0) for f in features)))
             p = 1 / (1 + 2.718281828459045**-odds)
             own.append([1 - p, p])
-        own[0] = [0.999, 0.001]  # a whole page is never content, unless it has no elements
         sent = [(1.0, 1.0)] * n
         for k in range(n - 1, 0, -1):
             a, b = own[k]

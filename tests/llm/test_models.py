@@ -58,3 +58,15 @@ def test_page_text(spark):
     found = {r.page_id: r.text for r in page_text.extract(pages, page_text.learn(pages)).collect()}
     text = "A & B\n\nOne long sentence.\n\nTwo bold."
     assert found == {k: text for k in range(50)} | {50: "", 51: "", 52: text}
+
+
+def test_page_text_without_article_markup(spark):
+    # pages made up for the test
+    page = "<html><head><title>T</title></head><body><nav><ul><li><a href=/>Home</a></li></ul></nav><div class=ad>Buy this now.</div>{}<footer>Foot</footer></body></html>"
+    text = [" ".join(["One sentence follows another."] * k) for k in (12, 20)]
+    parts = f"<h1>Title</h1><p>{text[0]}</p><p>{text[1]}</p>"
+    marked = [(k, "u", page.format(f"<article>{parts}</article>")) for k in range(50)]
+    plain = [(k, "u", page.format(form)) for k, form in enumerate([f"<div>{parts}</div>", parts, f"<div><div>{parts}</div></div>"])]
+    pages = lambda rows: spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = [r.text for r in page_text.extract(pages(plain), page_text.learn(pages(marked))).collect()]
+    assert found == ["\n\n".join(["Title", *text])] * 3
