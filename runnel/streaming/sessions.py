@@ -5,15 +5,19 @@ return a streaming DataFrame; :func:`run_available` drives one to a Parquet
 sink with a checkpoint, so a stopped job resumes where it left off without
 losing or repeating output.
 
-Lateness: clicks can arrive long after their event time.  The watermark
-delay bounds how late a click may be and still count; with a delay larger
-than the worst lateness nothing is dropped, at the price of keeping state
-that long.  Sessions are emitted once, in append mode, when the watermark
-passes their end.
+Lateness is judged by the arrival clock (``ingest_time``), never by the times
+that other devices report.  A click that arrived more than ``delay`` after its
+event time is late: it counts in no session and belongs to
+:func:`late_click_stream`.  A session is emitted once, in append mode, when the
+arrival clock shows that no click in time can extend it.  A file that lands more
+than ``ARRIVAL_SLACK`` out of order can bring clicks of sessions already emitted;
+they are then emitted as sessions of their own, not dropped.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,62 +27,89 @@ from runnel.operators.sessions import DEFAULT_GAP, DEFAULT_MAX_LENGTH
 from runnel.sources.clicks import STATUS_OK, with_parsed_time
 
 NO_LOSS_DELAY = "31 days"
+#: How far files can land out of the order in which their clicks arrived.
+ARRIVAL_SLACK = "1 hour"
 
 
-def valid_click_stream(raw: DataFrame, delay: str | None = None) -> DataFrame:
-    """Usable clicks, each click_id once: ``click_id, user_id, event_time,
-    page, device, t, ts`` (``ts`` is ``t`` as a timestamp, the watermark
-    column).  Without a ``delay`` every click_id is remembered and no click is
-    ever late, whatever times other devices report; use the RocksDB state store
-    for long streams.  With one, clicks behind the watermark are dropped."""
+def _timed_clicks(raw: DataFrame) -> DataFrame:
     parsed = with_parsed_time(raw).filter(F.col("status") == STATUS_OK)
     timed = parsed.withColumn("t", whole_seconds(F.col("event_time"))).withColumn(
         "ts", F.timestamp_seconds("t")
     )
-    clicks = timed.select("click_id", "user_id", "event_time", "page", "device", "t", "ts")
-    if delay is None:
-        return clicks.dropDuplicates(["click_id"])
-    return clicks.withWatermark("ts", delay).dropDuplicatesWithinWatermark(["click_id"])
+    return timed.dropDuplicates(["click_id"])
 
 
-def gap_session_stream(raw: DataFrame, gap: int = DEFAULT_GAP, delay: str = NO_LOSS_DELAY) -> DataFrame:
-    """One row per closed gap session: ``user_id, session_start,
-    session_end, clicks``.  Events exactly ``gap`` seconds apart share a
-    session window; times are whole seconds, so ``gap + 1`` splits."""
-    clicks = valid_click_stream(raw, delay)
-    grouped = clicks.groupBy("user_id", F.session_window("ts", f"{gap} seconds").alias("_w")).agg(
-        F.min("t").alias("_a"), F.max("t").alias("_z"), F.count(F.lit(1)).alias("clicks")
+def valid_click_stream(raw: DataFrame) -> DataFrame:
+    """Usable clicks, each click_id once: ``click_id, user_id, event_time,
+    page, device, t, ts`` (``ts`` is ``t`` as a timestamp).  Every click_id is
+    remembered and no click is ever late, whatever times other devices report;
+    use the RocksDB state store for long streams."""
+    return _timed_clicks(raw).select("click_id", "user_id", "event_time", "page", "device", "t", "ts")
+
+
+def _seconds(delay: str) -> int:
+    return int(pd.Timedelta(delay).total_seconds())
+
+
+def _is_late(delay: str) -> Column:
+    """Clicks without an arrival time are never late."""
+    return F.coalesce(F.unix_seconds("ingest_time") - F.col("t") > _seconds(delay), F.lit(False))
+
+
+def late_click_stream(raw: DataFrame, delay: str = NO_LOSS_DELAY) -> DataFrame:
+    """Usable clicks that arrived too late for the session streams, each
+    click_id once: ``click_id, user_id, event_time, page, device, ingest_time``."""
+    late = _timed_clicks(raw).filter(_is_late(delay))
+    return late.select("click_id", "user_id", "event_time", "page", "device", "ingest_time")
+
+
+def _closed_sessions(raw: DataFrame, gap: int, max_length: int | None, delay: str) -> DataFrame:
+    wait = gap + _seconds(delay)
+
+    def close(key, batches, state):
+        seconds, clicks = (np.array(x, np.int64) for x in (state.get if state.exists else ([], [])))
+        new = [batch["t"].to_numpy(np.int64) for batch in batches]
+        seconds, place = np.unique(np.concatenate([seconds, *new]), return_inverse=True)
+        clicks = np.bincount(place, np.concatenate([clicks, *(np.ones(len(x), np.int64) for x in new)])).astype(np.int64)
+        ends = np.flatnonzero(np.diff(seconds, append=np.iinfo(np.int64).max) > gap)
+        over = ends[seconds[ends] + wait < state.getCurrentWatermarkMs() // 1000]
+        done = int(over[-1]) + 1 if len(over) else 0
+        if done < len(seconds):
+            state.update((seconds[done:].tolist(), clicks[done:].tolist()))
+            state.setTimeoutTimestamp(int(seconds[ends[len(over)]] + wait + 1) * 1000)
+        elif state.exists:
+            state.remove()
+        rows, first = [], 0
+        for end in over + 1:
+            while first < end:
+                last = end
+                if max_length is not None:
+                    last = min(end, int(np.searchsorted(seconds, seconds[first] + max_length, "right")))
+                rows.append((key[0], seconds[first], seconds[last - 1], clicks[first:last].sum()))
+                first = last
+        yield pd.DataFrame(rows, columns=["user_id", "first", "last", "clicks"])
+
+    # Spark drops rows whose own arrival lies behind the clock, but none whose arrival is null:
+    # sessions are timed by the clock and get every click
+    clock = {"spark.watermarkDelayMs": 1000 * _seconds(ARRIVAL_SLACK)}
+    clicks = _timed_clicks(raw).filter(~_is_late(delay)).withWatermark("ingest_time", ARRIVAL_SLACK)
+    clicks = clicks.select("user_id", "t", F.lit(None).cast("timestamp").alias("clock", metadata=clock))
+    sessions = clicks.groupBy("user_id").applyInPandasWithState(
+        close, "user_id string, first long, last long, clicks long", "seconds array<long>, clicks array<long>", "append", "EventTimeTimeout"
     )
-    return grouped.select(
+    return sessions.select(
         "user_id",
-        F.timestamp_seconds("_a").alias("session_start"),
-        F.timestamp_seconds("_z").alias("session_end"),
+        F.timestamp_seconds("first").alias("session_start"),
+        F.timestamp_seconds("last").alias("session_end"),
         "clicks",
     )
 
 
-def _split_rolling(ts: Column, max_length: int) -> Column:
-    """Array of ``struct(start, end, clicks)`` for a sorted array of click
-    seconds of one gap session under the rolling cap."""
-    first = F.element_at(ts, 1)
-    init = F.struct(first.alias("s"), F.array(first).alias("starts"))
-
-    def merge(acc, x):
-        return F.when(
-            x > acc["s"] + F.lit(max_length),
-            F.struct(x.alias("s"), F.array_append(acc["starts"], x).alias("starts")),
-        ).otherwise(acc)
-
-    starts = F.aggregate(ts, init, merge, lambda acc: acc["starts"])
-
-    def piece(s, i):
-        nxt = F.try_element_at(starts, i + 2)
-        inside = F.filter(ts, lambda x: (x >= s) & (nxt.isNull() | (x < nxt)))
-        return F.struct(
-            s.alias("start"), F.array_max(inside).alias("end"), F.size(inside).cast("long").alias("clicks")
-        )
-
-    return F.transform(starts, piece)
+def gap_session_stream(raw: DataFrame, gap: int = DEFAULT_GAP, delay: str = NO_LOSS_DELAY) -> DataFrame:
+    """One row per closed gap session: ``user_id, session_start,
+    session_end, clicks``.  Events exactly ``gap`` seconds apart share a
+    session."""
+    return _closed_sessions(raw, gap, None, delay)
 
 
 def capped_session_stream(
@@ -89,19 +120,9 @@ def capped_session_stream(
 ) -> DataFrame:
     """One row per closed session under the gap and the rolling cap:
     ``user_id, session_start, session_end, clicks``.  Each closed gap
-    session carries its click seconds and is split by the same fold as the
-    batch job."""
-    clicks = valid_click_stream(raw, delay)
-    grouped = clicks.groupBy("user_id", F.session_window("ts", f"{gap} seconds").alias("_w")).agg(
-        F.sort_array(F.collect_list("t")).alias("_ts")
-    )
-    pieces = grouped.select("user_id", F.explode(_split_rolling(F.col("_ts"), max_length)).alias("_p"))
-    return pieces.select(
-        "user_id",
-        F.timestamp_seconds("_p.start").alias("session_start"),
-        F.timestamp_seconds("_p.end").alias("session_end"),
-        F.col("_p.clicks").alias("clicks"),
-    )
+    session is split where a click comes more than ``max_length`` seconds
+    after the start."""
+    return _closed_sessions(raw, gap, max_length, delay)
 
 
 def invalid_click_stream(raw: DataFrame) -> DataFrame:

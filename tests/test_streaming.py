@@ -86,3 +86,19 @@ def test_a_click_dated_ahead_drops_no_others(spark, tmp_path):
         raw = spark.readStream.schema(schema).parquet(str(tmp_path / "in"))
         SS.run_available(SS.valid_click_stream(raw), str(tmp_path / "out"), str(tmp_path / "state"))
     assert sorted(r.click_id for r in spark.read.parquet(str(tmp_path / "out")).collect()) == [0, 1, 2]
+
+
+def test_sessions_outlast_a_click_dated_ahead(spark, tmp_path):
+    # clicks made up for the test: the first device's clock is a year ahead, click 4 arrives after two months
+    schema = "click_id long, user_id string, click_time string, page string, device string, ingest_time timestamp"
+    clicks = [("a", "2027-03-01T00:00:00Z", "2026-03-01"), ("b", "2026-03-01T00:00:00Z", "2026-03-01"), ("b", "2026-03-01T00:01:00Z", "2026-03-02")]
+    clicks += [("b", "2026-03-05T00:00:00Z", "2026-03-05"), ("b", "2026-03-01T00:02:00Z", "2026-05-01"), ("c", "2028-01-01T00:00:00Z", "2028-01-01")]
+    for k, (user, time, arrival) in enumerate(clicks):
+        row = (k, user, time, "/", "web", dt.datetime.fromisoformat(arrival))
+        spark.createDataFrame([row], schema).coalesce(1).write.parquet(str(tmp_path / "in" / f"n={k}"))
+    raw = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "in" / "n=*"))
+    SS.run_available(SS.gap_session_stream(raw), str(tmp_path / "out"), str(tmp_path / "state"))
+    SS.run_available(SS.late_click_stream(raw), str(tmp_path / "late"), str(tmp_path / "late-state"))
+    found = spark.read.parquet(str(tmp_path / "out")).select("user_id", F.unix_seconds("session_end") - F.unix_seconds("session_start"), "clicks")
+    assert sorted(map(tuple, found.collect())) == [("a", 0, 1), ("b", 0, 1), ("b", 60, 2)]
+    assert [r.click_id for r in spark.read.parquet(str(tmp_path / "late")).collect()] == [4]
