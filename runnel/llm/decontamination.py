@@ -154,7 +154,7 @@ def _phrase_groups(benchmark: DataFrame, item: str, text: str, window: int) -> I
 
 def index_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The positional index of ``docs``: one row for each block of documents,
-    with the ids, the words before each document and the postings."""
+    with its number, the ids, the words before each document and the postings."""
     kind = docs.schema[doc_id].dataType
 
     def build(batches):
@@ -167,7 +167,7 @@ def index_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                 yield pa.RecordBatch.from_arrays([ids, *binary], ["ids", "terms", "firsts", "places", "counts"])
 
     schema = f"ids array<{kind.simpleString()}>, terms binary, firsts binary, places binary, counts binary"
-    return docs.select(doc_id, text).mapInArrow(build, schema)
+    return docs.select(doc_id, text).mapInArrow(build, schema).withColumn("block", F.monotonically_increasing_id())
 
 
 def search_index(
@@ -177,7 +177,6 @@ def search_index(
     end exclusive) and ``items`` (benchmark items with a window in it)."""
     spark = index.sparkSession
     kind = index.schema["ids"].dataType.elementType.simpleString()
-    index = index.withColumn("block", F.xxhash64("terms", "places", F.col("ids").cast("string")))
     found = None
     for phrases in _phrase_groups(benchmark, item, text, window):
         shared = spark.sparkContext.broadcast(phrases)

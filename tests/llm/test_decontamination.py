@@ -52,3 +52,12 @@ def test_large_benchmarks_take_several_passes(spark, monkeypatch, tmp_path):
     once = decontamination.contamination(documents(spark, texts), benchmark, str(tmp_path / "a")).collect()
     monkeypatch.setattr(decontamination, "GROUP_BYTES", 2000)
     assert sorted(decontamination.contamination(documents(spark, texts), benchmark, str(tmp_path / "b")).collect()) == sorted(once)
+
+
+def test_equal_blocks_stay_apart(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(decontamination, "GROUP_BYTES", 50)  # several passes
+    words = " ".join(f"w{k}" for k in range(20))
+    one = spark.createDataFrame([(1, words)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([("a", words), ("b", "x " * 90)], "item_id string, text string")
+    rows = decontamination.contamination(one.union(one), benchmark, str(tmp_path / "index")).collect()
+    assert [(r.doc_id, r.n_words, r.n_hit, r.n_items) for r in rows] == [(1, 20, 20, 1)] * 2
