@@ -6,11 +6,11 @@ Context", 2011).  The digest of each paragraph goes to one cell in each of three
 tables; a cell keeps how many it got, their digests xored and their checks xored.
 Subtracting the cells of two versions leaves only what differs.  A cell with one
 digest left gives it away; taken off its other two cells, it bares the next, until
-all are empty.  If some stay full, the sketch was too small for so many differences,
-and those versions alone are tried again with one four times as large.
+all are empty.  Sketches have room for half of the paragraphs to differ.  If some
+cells stay full, those versions alone are tried again with a sketch twice as large.
 
-Everything is DataFrame expressions.  After one shuffle by row the cells of a text
-stay together, so subtracting and peeling move nothing.
+Everything is DataFrame expressions.  After a shuffle of the digests by row the cells
+of a text stay together, so subtracting and peeling move nothing.
 
 Paragraphs end at line breaks and at spaces behind a sign, as where a sentence or
 clause ends, so that edits within a long one show.  One that is repeated counts once.  Null and empty texts have
@@ -27,10 +27,10 @@ from pyspark.sql import functions as F
 
 from runnel.llm.storage import store
 
-PARAGRAPH_END = r"\n+|(?<=[^\p{L}\p{N}\s]) +"
+PARAGRAPH_END = r"\n+|(?<=[^\p{L}\p{N}\s,;:]) +"
 TABLES = 3
-#: Cells of a fingerprint in each table, and how much larger each new try is.
-WIDTH, LARGER = 8, 4
+#: Cells of a fingerprint, and of the smallest sketch to compare by, in each table.
+WIDTH = 8
 #: Peeling visits one table at a time, so that no digest is found twice at once.
 VISITS = 3 * TABLES
 _ROW = "_row"
@@ -46,13 +46,13 @@ def _check(digest: Column) -> Column:
     return F.xxhash64(digest, F.lit(-1))
 
 
-def _cell(digest: Column, table: int, width: int) -> Column:
-    return F.pmod(F.xxhash64(digest, F.lit(table)), F.lit(width)) + F.lit(table * width)
+def _cell(digest: Column, table: int) -> Column:
+    return F.pmod(F.xxhash64(digest, F.lit(table)), F.col("width")) + F.lit(table) * F.col("width")
 
 
-def _put(digests: DataFrame, by: Sequence[str], width: int) -> DataFrame:
+def _put(digests: DataFrame, by: Sequence[str]) -> DataFrame:
     """The cells of each group of ``by``: ``place, n, digest, check``."""
-    places = F.explode(F.array(*[_cell(F.col("digest"), k, width) for k in range(TABLES)]))
+    places = F.explode(F.array(*[_cell(F.col("digest"), k) for k in range(TABLES)]))
     return _merged(digests.select(*by, places.alias("place"), "n", "digest", _check(F.col("digest")).alias("check")), [*by, "place"])
 
 
@@ -60,34 +60,38 @@ def _merged(cells: DataFrame, by: Sequence[str]) -> DataFrame:
     return cells.groupBy(*by).agg(F.sum("n").alias("n"), F.bit_xor("digest").alias("digest"), F.bit_xor("check").alias("check"))
 
 
+def _versions(names: Sequence[str]) -> Column:
+    return F.explode(F.array(*[F.struct(F.lit(v).alias("version"), F.col(v).alias("digests")) for v in names]))
+
+
 def fingerprints(rows: DataFrame, versions: Sequence[str]) -> DataFrame:
     """``fingerprint_<version>`` of each row's arrays of digests: its cells that are
     not empty, each as ``place:count:digests:checks``."""
-    each = F.explode(F.array(*[F.struct(F.lit(v).alias("version"), F.col(v).alias("digests")) for v in versions]))
-    digests = rows.select(_ROW, each.alias("e")).select(_ROW, "e.version", F.explode("e.digests").alias("digest"), F.lit(1).alias("n"))
+    each = rows.select(_ROW, *versions).repartition(_ROW).select(_ROW, _versions(versions).alias("e"))
+    digests = each.select(_ROW, "e.version", F.lit(WIDTH).alias("width"), F.explode("e.digests").alias("digest"), F.lit(1).alias("n"))
     cell = F.struct("place", F.concat_ws(":", "place", "n", F.hex("digest"), F.hex("check")).alias("cell"))
     lists = [F.sort_array(F.collect_list(F.when(F.col("version") == v, cell))) for v in versions]
     texts = [F.array_join(F.transform(x, lambda c: c["cell"]), " ").alias(f"fingerprint_{v}") for x, v in zip(lists, versions)]
-    return _put(digests, [_ROW, "version"], WIDTH).groupBy(_ROW).agg(*texts)
+    return _put(digests, [_ROW, "version", "width"]).groupBy(_ROW).agg(*texts)
 
 
-def _peeled(cells: DataFrame, width: int) -> DataFrame:
+def _peeled(cells: DataFrame) -> DataFrame:
     """The differences that come out of subtracted cells.  Rows with ``found`` have a
     digest as ``place``; the others are cells that are still full."""
-    by = [_ROW, "version", "found", "place"]
-    n, digest, check = F.col("n"), F.col("digest"), F.col("check")
+    by = [_ROW, "version", "width", "found", "place"]
+    n, digest, check, width = F.col("n"), F.col("digest"), F.col("check"), F.col("width")
+
+    def row(found: Column, place: Column, sign: Column) -> Column:
+        return F.struct(found.alias("found"), place.alias("place"), sign.alias("n"), digest.alias("digest"), check.alias("check"))
+
     rest = cells.withColumn("found", F.lit(False))
     for visit in range(VISITS):
         table = visit % TABLES
-        here = ~F.col("found") & F.col("place").between(table * width, (table + 1) * width - 1)
+        here = ~F.col("found") & (F.col("place") >= table * width) & (F.col("place") < (table + 1) * width)
         alone = here & (F.abs(n) == 1) & (check == _check(digest))
-
-        def row(found: Column, place: Column, sign: Column) -> Column:
-            return F.struct(found.alias("found"), place.alias("place"), sign.alias("n"), digest.alias("digest"), check.alias("check"))
-
-        taken = [row(F.lit(False), _cell(digest, k, width), -n) for k in range(TABLES) if k != table]
+        taken = [row(F.lit(False), _cell(digest, k), -n) for k in range(TABLES) if k != table]
         moved = F.when(alone, F.array(row(F.lit(True), digest, n), *taken)).otherwise(F.array(row(F.col("found"), F.col("place"), n)))
-        rest = _merged(rest.select(_ROW, "version", F.explode(moved).alias("c")).select(_ROW, "version", "c.*"), by)
+        rest = _merged(rest.select(*by[:3], F.explode(moved).alias("c")).select(*by[:3], "c.*"), by)
         rest = rest.filter((n != 0) | (digest != 0) | (check != 0))
     return rest
 
@@ -96,41 +100,43 @@ def _signed(digests: str, sign: int) -> Column:
     return F.transform(digests, lambda d: F.struct(d.alias("digest"), F.lit(sign).alias("n")))
 
 
-def _differences(rows: DataFrame, text: str, versions: Sequence[str]) -> DataFrame:
-    """``version, removed, added`` of each row and version that differs from ``text``."""
-    every = F.array(*[F.struct(F.lit(v).alias("version"), F.col(v).alias("digests")) for v in versions])
-    pairs = rows.select(_ROW, text, F.explode(every).alias("e")).select(_ROW, text, "e.*")
-    signed = F.concat(_signed(text, 1), _signed("digests", -1))
-    done, width, left = [], WIDTH, pairs.repartition(_ROW)
+def _differences(rows: DataFrame, text: str, versions: Sequence[str], digests: bool) -> DataFrame:
+    """``version, apart`` (and ``removed, added``) of each row and version that
+    differs from ``text``: how many digests only one of them has (and which)."""
+    found = [F.count_if("found").alias("apart")]
+    if digests:
+        found += [F.collect_list(F.when(F.col("found") & (F.col("n") == s), F.col("place"))).alias(c) for c, s in (("removed", 1), ("added", -1))]
+    rows = rows.select(_ROW, text, *versions)
+    done, room, left = [], 1, rows.withColumn("again", F.lit(list(versions)))
     while True:
-        digests = left.select(_ROW, "version", F.explode(signed).alias("d")).select(_ROW, "version", "d.*")
-        cells = _put(digests, [_ROW, "version"], width).filter("n != 0 or digest != 0 or check != 0")
-        sides = [F.collect_list(F.when(F.col("found") & (F.col("n") == s), F.col("place"))).alias(c) for c, s in (("removed", 1), ("added", -1))]
-        tried = store(_peeled(cells, width).groupBy(_ROW, "version").agg(F.every("found").alias("all"), *sides))
+        pairs = left.repartition(_ROW).select(_ROW, text, "again", _versions(versions).alias("e")).select(_ROW, text, "again", "e.*")
+        width = F.greatest(F.lit(WIDTH), F.ceil((F.size(text) + F.size("digests")) / 3).cast("int")) * room
+        signed = pairs.filter(F.array_contains("again", F.col("version"))).select(_ROW, "version", width.alias("width"), F.explode(F.concat(_signed(text, 1), _signed("digests", -1))).alias("d"))
+        cells = _put(signed.select(_ROW, "version", "width", "d.*"), [_ROW, "version", "width"]).filter("n != 0 or digest != 0 or check != 0")
+        tried = store(_peeled(cells).groupBy(_ROW, "version").agg(F.every("found").alias("all"), *found))
         done.append(tried.filter("all").drop("all"))
-        failed = tried.filter("not all").select(_ROW, "version")
+        failed = tried.filter("not all").groupBy(_ROW).agg(F.collect_set("version").alias("again"))
         if failed.isEmpty():
             return reduce(DataFrame.unionByName, done)
-        left, width = pairs.join(failed, [_ROW, "version"]).repartition(_ROW), width * LARGER
+        left, room = rows.join(failed, _ROW), room * 2
 
 
-def compare(docs: DataFrame, text: str, versions: Sequence[str]) -> DataFrame:
-    """``docs`` without its text columns, with the fingerprint of each and, for each of
-    ``versions``, the digests ``removed_<version>`` and ``added_<version>`` by which it
-    differs from ``text``, and their likeness ``near_<version>``: the share of
-    paragraphs that both have."""
+def compare(docs: DataFrame, text: str, versions: Sequence[str], digests: bool = True) -> DataFrame:
+    """``docs`` without its text columns, with the fingerprint of each and the likeness
+    ``near_<version>`` of each of ``versions`` to ``text``: the share of paragraphs that
+    both have.  With ``digests`` also the arrays ``removed_<version>`` and
+    ``added_<version>`` of digests by which it differs from ``text``."""
     texts = [text, *versions]
     others = [c for c in docs.columns if c not in texts]
-    digests = [paragraph_digests(F.col(c)).alias(c) for c in texts]
-    rows = store(docs.select(F.struct(*others).alias("_kept"), *digests).withColumn(_ROW, F.monotonically_increasing_id()))
-    changes = _differences(rows, text, versions)
-    wide = changes.groupBy(_ROW).agg(*[F.first(F.when(F.col("version") == v, F.col(c)), True).alias(f"{c}_{v}") for v in versions for c in ("removed", "added")])
-    out = rows.join(fingerprints(rows, texts), _ROW, "left").join(wide, _ROW, "left")
-    nothing = F.array().cast("array<long>")
+    rows = docs.select(F.struct(*others).alias("_kept"), *[paragraph_digests(F.col(c)).alias(c) for c in texts])
+    rows = store(rows.select("_kept", *texts, *[F.size(c).alias(f"_n_{c}") for c in texts], F.monotonically_increasing_id().alias(_ROW)))
+    changes = _differences(rows, text, versions, digests)
+    found = ["apart", "removed", "added"] if digests else ["apart"]
+    wide = changes.groupBy(_ROW).agg(*[F.first(F.when(F.col("version") == v, F.col(c)), True).alias(f"{c}_{v}") for v in versions for c in found])
+    out = rows.drop(*texts).join(fingerprints(rows, texts), _ROW, "left").join(wide, _ROW, "left")
     result = [F.coalesce(f"fingerprint_{c}", F.lit("")).alias(f"fingerprint_{c}") for c in texts]
     for v in versions:
-        removed, added = (F.coalesce(f"{c}_{v}", nothing) for c in ("removed", "added"))
-        both, apart = F.size(text) + F.size(v), F.size(removed) + F.size(added)
-        near = F.when(both == 0, F.lit(1.0)).otherwise((both - apart) / (both + apart))
-        result += [removed.alias(f"removed_{v}"), added.alias(f"added_{v}"), near.alias(f"near_{v}")]
+        both, apart = F.col(f"_n_{text}") + F.col(f"_n_{v}"), F.coalesce(f"apart_{v}", F.lit(0))
+        result.append(F.when(both == 0, F.lit(1.0)).otherwise((both - apart) / (both + apart)).alias(f"near_{v}"))
+        result += [F.coalesce(f"{c}_{v}", F.array().cast("array<long>")).alias(f"{c}_{v}") for c in found[1:]]
     return out.select("_kept.*", *result)
