@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runnel.operators.intervals import occupancy, peak_concurrency
+from runnel.operators.intervals import assign_places, occupancy, peak_concurrency
 from runnel.operators.platforms import valid_hhmm
-from runnel.sources.tables import read_table, scratch_path
+from runnel.sources.tables import materialize, read_table, scratch_path
 
 STATION_DAY = ["station", "service_day"]
 
@@ -58,3 +58,11 @@ def platform_occupancy_changes(spark: SparkSession, base: str) -> DataFrame:
         F.col("closes").alias("departures"),
         "present",
     )
+
+
+def platform_assignment(spark: SparkSession, base: str) -> DataFrame:
+    """A platform for every valid visit, so that no two visits clash and each station
+    uses the fewest platforms each day."""
+    visits = materialize(valid_visits(spark, base, scratch_path(spark, "visit-quarantine")))
+    places = assign_places(visits, "visit_id", "arrive", "depart", STATION_DAY, "platform")
+    return visits.select("visit_id", *STATION_DAY, "arrive", "depart").join(places, "visit_id")
