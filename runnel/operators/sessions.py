@@ -27,10 +27,10 @@ Rules
   gap session runs, and even where that repeats the next gap session's number.
 * The *rolling cap* starts a new session at the first ``t`` more than
   ``max_length`` after the current session's start.  Each start depends on
-  the previous one, so it is folded over the sorted distinct seconds of each
-  gap session that lasts longer than the cap (shorter ones are one session).
-  The fold's input is bounded by the gap session's length in seconds, not by
-  its event count.
+  the previous one, so every second of a gap session that lasts longer than the
+  cap (shorter ones are one session) points to the start that would follow it,
+  and pointers are joined until they reach over the longest gap session.  That
+  takes a step for each doubling of its length; no gap session is held as a whole.
 """
 
 from __future__ import annotations
@@ -144,18 +144,41 @@ def step_and_elapsed(gs: DataFrame, t: str = "t", max_length: int = DEFAULT_MAX_
     )
 
 
-def _fold_starts(ts: str, max_length: int):
-    """Higher-order fold over a sorted array of seconds giving session starts."""
-    first = F.element_at(F.col(ts), 1)
-    init = F.struct(first.alias("s"), F.array(first).alias("starts"))
+def _next_starts(seconds: DataFrame, by: Sequence[str], t: str, max_length: int) -> DataFrame:
+    """``by, t, then``: the second that starts the next session if one starts at ``t``.
 
-    def merge(acc, x):
-        return F.when(
-            x > acc["s"] + F.lit(max_length),
-            F.struct(x.alias("s"), F.array_append(acc["starts"], x).alias("starts")),
-        ).otherwise(acc)
-
-    return F.aggregate(F.col(ts), init, merge, lambda acc: acc["starts"])
+    Seconds and the moments at which their sessions would be full are sorted
+    together, a day at a time; the last second seen from behind is the answer.  If
+    its day has none, it is the first of the next day that has one."""
+    full = F.col(t) + F.lit(max_length)
+    moments = seconds.select(*by, F.lit(None).cast("long").alias("_from"), F.col(t).alias("_at")).unionByName(
+        seconds.select(*by, F.col(t).alias("_from"), full.alias("_at"))
+    )
+    moments = moments.withColumn("_b", F.floor(F.col("_at") / F.lit(DAY)))
+    second = F.when(F.col("_from").isNull(), F.col("_at"))
+    behind = Window.partitionBy(*by, "_b").orderBy(F.col("_at").desc(), F.col("_from").desc_nulls_last())
+    inside = moments.withColumn("_in", F.last(second, ignorenulls=True).over(behind.rowsBetween(Window.unboundedPreceding, 0)))
+    later = Window.partitionBy(*by).orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    days = moments.groupBy(*by, "_b").agg(F.min(second).alias("_first"))
+    days = days.select(*by, "_b", F.last("_first", ignorenulls=True).over(later).alias("_next"))
+    found = inside.filter(F.col("_from").isNotNull()).join(days, [*by, "_b"])
+    return found.select(*by, F.col("_from").alias(t), F.coalesce("_in", "_next").alias("then")).filter("then is not null")
+
+
+def _chained_starts(seconds: DataFrame, firsts: DataFrame, by: Sequence[str], t: str, max_length: int, longest: int) -> DataFrame:
+    """``by, _s``: all session starts that follow from ``firsts``.
+
+    Pointers to the next start are joined with themselves, so that each table of them
+    reaches twice as far; together they lead from a first start to every later one."""
+    reach = [materialize(_next_starts(seconds, by, t, max_length))]
+    for _ in range((longest // (max_length + 1)).bit_length() - 1):
+        far = reach[-1].select(*by, F.col(t).alias("then"), F.col("then").alias("_far"))
+        reach.append(materialize(reach[-1].join(far, [*by, "then"]).select(*by, t, F.col("_far").alias("then"))))
+    starts = firsts
+    for hop in reversed(reach):
+        met = starts.join(hop.withColumnRenamed(t, "_s"), [*by, "_s"], "left")
+        starts = met.select(*by, F.explode(F.array_compact(F.array("_s", "then"))).alias("_s"))
+    return starts
 
 
 def rolling_session_starts(
@@ -167,30 +190,31 @@ def rolling_session_starts(
     """Add ``session_start`` under the rolling cap to :func:`gap_sessions` output.
 
     Gap sessions no longer than ``max_length`` are one session starting at
-    ``gap_start``.  Longer ones fold their sorted distinct seconds; each
-    second is then matched to its start by an equi-join on a
+    ``gap_start``.  In longer ones every second points to the start that would
+    follow it.  Each second is then matched to its start by an equi-join on a
     ``max_length``-wide time bucket (a second's start lies within
-    ``[t - max_length, t]``), so no task sees more than one gap session.
+    ``[t - max_length, t]``), so no task sees more than a day of a gap session.
     """
-    keys = list(keys)
+    by = [*keys, "gap_no"]
     tc = F.col(t)
-    spans = gs.groupBy(*keys, "gap_no").agg(
-        (F.max(t) - F.min(t)).alias("_span")
-    )
-    tagged = gs.join(spans, on=[*keys, "gap_no"])
+    spans = gs.groupBy(*by).agg((F.max(t) - F.min(t)).alias("_span"), F.min(t).alias("_s"))
+    tagged = gs.join(spans.drop("_s"), on=by)
     short = tagged.filter(F.col("_span") <= F.lit(max_length)).withColumn(
         "session_start", F.col("gap_start")
     )
+    longest = spans.agg(F.max("_span")).first()[0] or 0
+    if longest <= max_length:
+        return short.drop("_span")
     long_secs = tagged.filter(F.col("_span") > F.lit(max_length))
-    arrays = long_secs.groupBy(*keys, "gap_no").agg(F.sort_array(F.collect_list(t)).alias("_ts"))
-    starts = arrays.select(*keys, "gap_no", F.explode(_fold_starts("_ts", max_length)).alias("_s"))
+    firsts = spans.filter(F.col("_span") > F.lit(max_length)).select(*by, "_s")
+    starts = _chained_starts(long_secs, firsts, by, t, max_length, longest)
     cap = F.lit(max_length)
     starts = starts.withColumn(
         "_hb", F.explode(F.array(F.floor(F.col("_s") / cap), F.floor(F.col("_s") / cap) + 1))
     )
     matched = (
         long_secs.withColumn("_hb", F.floor(tc / cap))
-        .join(starts, on=[*keys, "gap_no", "_hb"])
+        .join(starts, on=[*by, "_hb"])
         .filter((F.col("_s") <= tc) & (F.col("_s") >= tc - cap))
         .withColumn("session_start", F.col("_s"))
         .drop("_s", "_hb")

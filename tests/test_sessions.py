@@ -1,6 +1,7 @@
 """Session rules on small hand-made click logs."""
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
@@ -170,3 +171,25 @@ def test_fold_handles_long_gap_session(spark):
             expected.append(t)
     assert starts == expected
     assert m.sessions.agg(F.sum("events")).first()[0] == 90
+
+
+def test_rolling_cap_over_sixty_days_matches_a_plain_loop(spark):
+    rng = random.Random(8)
+    times = {"crawler": [0], "twice": [0], "slow": [0]}
+    while times["crawler"][-1] < 60 * S.DAY:
+        times["crawler"].append(times["crawler"][-1] + rng.choice([1, 300, 1800]))
+    for _ in range(2000):
+        times["twice"].append(times["twice"][-1] + rng.choice([600, 1200, 1801]))
+        times["slow"].append(times["slow"][-1] + 1800)
+    times["slow"] += [times["slow"][-1] + 7200 * k + j for k in (1, 2) for j in (0, 1)]
+    expected = set()
+    for user, ts in times.items():
+        start = last = None
+        for t in ts:
+            if start is None or t - last > 1800 or t - start > 7200:
+                start = t
+            expected.add((user, t, start))
+            last = t
+    rows = spark.createDataFrame([(u, t) for u, ts in times.items() for t in ts], "user_id string, t long")
+    found = S.sessionize(rows, ["user_id"], "t").collect()
+    assert {(r.user_id, r.t, r.session_start) for r in found} == expected and len(found) == len(expected)
