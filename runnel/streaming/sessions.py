@@ -1,32 +1,38 @@
 """Structured Streaming versions of the click jobs.
 
-All builders take a streaming DataFrame with the raw click-log schema and
-return a streaming DataFrame; :func:`run_available` drives one to a Parquet
-sink with a checkpoint, so a stopped job resumes where it left off without
-losing or repeating output.
-
-Lateness is judged by the arrival clock (``ingest_time``), never by the times
-that other devices report.  A click that arrived more than ``delay`` after its
-event time is late: it counts in no session and belongs to
-:func:`late_click_stream`.  A session is emitted once, in append mode, when the
-arrival clock shows that no click in time can extend it.  A file that lands more
-than ``ARRIVAL_SLACK`` out of order can bring clicks of sessions already emitted;
-they are then emitted as sessions of their own, not dropped.
+All take a streaming DataFrame with the raw click-log schema.  :func:`run_available`
+drives one to a Parquet sink with a checkpoint, so a stopped job resumes where it
+left off without losing or repeating output.
+
+Sessions close in one of two ways.
+
+* :func:`run_until_end` loses no click, however late or early it comes: sessions stay
+  open until the log says that it is complete.  Clicks are kept in a table beside the
+  stream, and what closes them is the batch job over it, so the answer is the same
+  for any order of arrival and any size of micro-batches.
+* :func:`gap_session_stream` keeps little state and does not wait for an end.  Lateness
+  is judged by the arrival clock (``ingest_time``), never by the times that other
+  devices report.  A click that arrived more than ``delay`` after its event time is
+  late: it counts in no session and belongs to :func:`late_click_stream`.  A session
+  is emitted when the arrival clock shows that no click in time can extend it.  A file
+  that lands more than ``ARRIVAL_SLACK`` out of order can bring clicks of sessions
+  already emitted; they are then emitted as sessions of their own, not dropped.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from runnel.functions.clicktime import whole_seconds
-from runnel.operators.sessions import DEFAULT_GAP, DEFAULT_MAX_LENGTH
-from runnel.sources.clicks import STATUS_OK, with_parsed_time
+from runnel.operators import sessions as S
+from runnel.sources.clicks import STATUS_OK, valid_clicks, with_parsed_time
+from runnel.sources.tables import materialize
 
-NO_LOSS_DELAY = "31 days"
+DELAY = "1 hour"
 #: How far files can land out of the order in which their clicks arrived.
 ARRIVAL_SLACK = "1 hour"
 
@@ -56,14 +62,17 @@ def _is_late(delay: str) -> Column:
     return F.coalesce(F.unix_seconds("ingest_time") - F.col("t") > _seconds(delay), F.lit(False))
 
 
-def late_click_stream(raw: DataFrame, delay: str = NO_LOSS_DELAY) -> DataFrame:
+def late_click_stream(raw: DataFrame, delay: str = DELAY) -> DataFrame:
     """Usable clicks that arrived too late for the session streams, each
     click_id once: ``click_id, user_id, event_time, page, device, ingest_time``."""
     late = _timed_clicks(raw).filter(_is_late(delay))
     return late.select("click_id", "user_id", "event_time", "page", "device", "ingest_time")
 
 
-def _closed_sessions(raw: DataFrame, gap: int, max_length: int | None, delay: str) -> DataFrame:
+def gap_session_stream(raw: DataFrame, gap: int = S.DEFAULT_GAP, delay: str = DELAY) -> DataFrame:
+    """One row per closed gap session: ``user_id, session_start,
+    session_end, clicks``.  Events exactly ``gap`` seconds apart share a
+    session."""
     wait = gap + _seconds(delay)
 
     def close(key, batches, state):
@@ -81,12 +90,8 @@ def _closed_sessions(raw: DataFrame, gap: int, max_length: int | None, delay: st
             state.remove()
         rows, first = [], 0
         for end in over + 1:
-            while first < end:
-                last = end
-                if max_length is not None:
-                    last = min(end, int(np.searchsorted(seconds, seconds[first] + max_length, "right")))
-                rows.append((key[0], seconds[first], seconds[last - 1], clicks[first:last].sum()))
-                first = last
+            rows.append((key[0], seconds[first], seconds[end - 1], clicks[first:end].sum()))
+            first = end
         yield pd.DataFrame(rows, columns=["user_id", "first", "last", "clicks"])
 
     # Spark drops rows whose own arrival lies behind the clock, but none whose arrival is null:
@@ -105,24 +110,46 @@ def _closed_sessions(raw: DataFrame, gap: int, max_length: int | None, delay: st
     )
 
 
-def gap_session_stream(raw: DataFrame, gap: int = DEFAULT_GAP, delay: str = NO_LOSS_DELAY) -> DataFrame:
-    """One row per closed gap session: ``user_id, session_start,
-    session_end, clicks``.  Events exactly ``gap`` seconds apart share a
-    session."""
-    return _closed_sessions(raw, gap, None, delay)
-
-
-def capped_session_stream(
-    raw: DataFrame,
-    gap: int = DEFAULT_GAP,
-    max_length: int = DEFAULT_MAX_LENGTH,
-    delay: str = NO_LOSS_DELAY,
-) -> DataFrame:
-    """One row per closed session under the gap and the rolling cap:
-    ``user_id, session_start, session_end, clicks``.  Each closed gap
-    session is split where a click comes more than ``max_length`` seconds
-    after the start."""
-    return _closed_sessions(raw, gap, max_length, delay)
+def run_until_end(stream: DataFrame, store_path: str, checkpoint_path: str, gap: int = S.DEFAULT_GAP, max_length: int | None = None) -> None:
+    """Take in all clicks available now, and close their sessions once the log ends.
+
+    A row without ``click_id`` marks the end of the log; its micro-batch is the last
+    one of that log, and what comes later starts the next.  Sessions follow the gap
+    and, if ``max_length`` is given, the rolling cap.  Each micro-batch writes only
+    folders named after it, so one that is repeated after a stop changes nothing."""
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        ends = batch.filter("click_id is null").limit(1).select("click_id", "user_id", F.lit(None).cast("long").alias("t"))
+        clicks = valid_clicks(batch.filter("click_id is not null")).select("click_id", "user_id", "t")
+        clicks.unionByName(ends).write.mode("overwrite").parquet(f"{store_path}/clicks/batch={batch_id}")
+        kept = spark.read.parquet(f"{store_path}/clicks").filter(F.col("batch") <= batch_id)
+        closed = [r.batch for r in kept.filter("click_id is null").select("batch").distinct().orderBy("batch").collect()]
+        if batch_id in closed:
+            log = kept.filter("click_id is not null").filter(F.col("batch") > ([-1, *closed][-2]))
+            _sessions(log.dropDuplicates(["click_id"]), gap, max_length).write.mode("overwrite").parquet(f"{store_path}/sessions/log={batch_id}")
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint_path).trigger(availableNow=True)
+    writer.foreachBatch(take).start().awaitTermination()
+
+
+def closed_sessions(spark: SparkSession, store_path: str) -> DataFrame:
+    """The sessions of all logs that have ended: ``user_id, session_start,
+    session_end, clicks``."""
+    return spark.read.parquet(f"{store_path}/sessions").drop("log")
+
+
+def _sessions(clicks: DataFrame, gap: int, max_length: int | None) -> DataFrame:
+    keys = ["user_id"]
+    seconds = materialize(S.gap_sessions(S.second_counts(clicks, keys), keys, gap=gap))
+    if max_length is None:
+        started = seconds.withColumn("session_start", F.col("gap_start"))
+    else:
+        started = S.rolling_session_starts(seconds, keys, max_length=max_length)
+    found = started.groupBy(*keys, "session_start").agg(F.max("t").alias("session_end"), F.sum("events").alias("clicks"))
+    return found.select(
+        "user_id", F.timestamp_seconds("session_start").alias("session_start"), F.timestamp_seconds("session_end").alias("session_end"), "clicks"
+    )
 
 
 def invalid_click_stream(raw: DataFrame) -> DataFrame:

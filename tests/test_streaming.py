@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import rows_of
@@ -23,45 +24,41 @@ def _land(spark, df, landing, parts):
         chunk.coalesce(1).write.mode("append").parquet(landing)
 
 
-def _flush(spark, schema):
-    # A made-up click far in the future; it only moves the watermark on.
-    return spark.createDataFrame(
-        [(-1, "~flush~", "2100-01-01T00:00:00Z", "/", "web", dt.datetime(2100, 1, 1))], schema
-    )
+def _end(spark, schema):
+    return spark.createDataFrame([(None,) * len(schema)], schema)
 
 
-def test_session_streams_equal_batch(spark, sf0001):
+@pytest.mark.parametrize("max_length", [None, 7200])
+def test_session_streams_equal_batch(spark, sf0001, tmp_path, max_length):
     raw = spark.read.parquet(os.path.join(sf0001, "click_log.parquet"))
-    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    landing = os.path.join(root, "landing")
-    _land(spark, raw, landing, 2)
-    for build, name in ((SS.gap_session_stream, "gap"), (SS.capped_session_stream, "capped")):
-        sink, ckpt = os.path.join(root, name), os.path.join(root, f"ckpt-{name}")
-        stream = spark.readStream.schema(raw.schema).option("maxFilesPerTrigger", 1).parquet(landing)
-        SS.run_available(build(stream), sink, ckpt)
-    _flush(spark, raw.schema).coalesce(1).write.mode("append").parquet(landing)
     model = build_model(valid_clicks(raw))
-    for build, name in ((SS.gap_session_stream, "gap"), (SS.capped_session_stream, "capped")):
-        sink, ckpt = os.path.join(root, name), os.path.join(root, f"ckpt-{name}")
+    if max_length:
+        expected = model.sessions.select("user_id", "session_start", "session_end", "events")
+    else:
+        expected = model.seconds.groupBy("user_id", "gap_no").agg(F.min("t"), F.max("t"), F.sum("events")).drop("gap_no")
+    expected = rows_of(expected.toDF("user_id", "a", "b", "clicks").select("user_id", F.timestamp_seconds("a"), F.timestamp_seconds("b"), "clicks"))
+    for parts, order in ((2, "click_id"), (7, F.rand(5))):
+        landing, store, state = (str(tmp_path / f"{name}{parts}") for name in ("in", "out", "state"))
+        _land(spark, raw.orderBy(order), landing, parts)
         stream = spark.readStream.schema(raw.schema).option("maxFilesPerTrigger", 1).parquet(landing)
-        SS.run_available(build(stream), sink, ckpt)
-        got = spark.read.parquet(sink).filter(F.col("user_id") != "~flush~")
-        if name == "gap":
-            expected = model.seconds.groupBy("user_id", "gap_no").agg(
-                F.timestamp_seconds(F.min("t")).alias("session_start"),
-                F.timestamp_seconds(F.max("t")).alias("session_end"),
-            )
-            counts = valid_clicks(raw).join(model.seconds.select("user_id", "t", "gap_no"), ["user_id", "t"])
-            counts = counts.groupBy("user_id", "gap_no").agg(F.count(F.lit(1)).alias("clicks"))
-            expected = expected.join(counts, ["user_id", "gap_no"]).drop("gap_no")
-        else:
-            expected = model.sessions.select(
-                "user_id",
-                F.timestamp_seconds("session_start").alias("session_start"),
-                F.timestamp_seconds("session_end").alias("session_end"),
-                F.col("events").alias("clicks"),
-            )
-        assert rows_of(got.select("user_id", "session_start", "session_end", "clicks")) == rows_of(expected)
+        SS.run_until_end(stream, store, state, max_length=max_length)
+        assert not os.path.exists(f"{store}/sessions")
+        _end(spark, raw.schema).write.mode("append").parquet(landing)
+        SS.run_until_end(stream, store, state, max_length=max_length)
+        assert rows_of(SS.closed_sessions(spark, store)) == expected
+
+
+def test_each_log_has_its_own_sessions(spark, tmp_path):
+    # clicks made up for the test: click 1 is repeated, click 3 comes after the end of its log
+    schema = "click_id long, user_id string, click_time string, page string, device string, ingest_time timestamp"
+    clicks = [(1, "00:00"), (2, "00:10"), (1, "00:00"), None, (3, "00:05"), (4, "05:00"), None]
+    landing, store, state = (str(tmp_path / name) for name in ("in", "out", "state"))
+    for click in clicks:
+        row = (click[0], "u", f"2026-03-01T{click[1]}:00Z", "/", "web", None) if click else (None,) * 6
+        spark.createDataFrame([row], schema).write.mode("append").parquet(landing)
+        SS.run_until_end(spark.readStream.schema(schema).parquet(landing), store, state)
+    found = SS.closed_sessions(spark, store).select(F.date_format("session_start", "HH:mm"), F.date_format("session_end", "HH:mm"), "clicks")
+    assert sorted(map(tuple, found.collect())) == [("00:00", "00:10", 2), ("00:05", "00:05", 1), ("05:00", "05:00", 1)]
 
 
 def test_word_stream_equals_batch(spark, sf0001):
@@ -97,8 +94,8 @@ def test_sessions_outlast_a_click_dated_ahead(spark, tmp_path):
         row = (k, user, time, "/", "web", dt.datetime.fromisoformat(arrival))
         spark.createDataFrame([row], schema).coalesce(1).write.parquet(str(tmp_path / "in" / f"n={k}"))
     raw = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "in" / "n=*"))
-    SS.run_available(SS.gap_session_stream(raw), str(tmp_path / "out"), str(tmp_path / "state"))
-    SS.run_available(SS.late_click_stream(raw), str(tmp_path / "late"), str(tmp_path / "late-state"))
+    SS.run_available(SS.gap_session_stream(raw, delay="31 days"), str(tmp_path / "out"), str(tmp_path / "state"))
+    SS.run_available(SS.late_click_stream(raw, "31 days"), str(tmp_path / "late"), str(tmp_path / "late-state"))
     found = spark.read.parquet(str(tmp_path / "out")).select("user_id", F.unix_seconds("session_end") - F.unix_seconds("session_start"), "clicks")
     assert sorted(map(tuple, found.collect())) == [("a", 0, 1), ("b", 0, 1), ("b", 60, 2)]
     assert [r.click_id for r in spark.read.parquet(str(tmp_path / "late")).collect()] == [4]
