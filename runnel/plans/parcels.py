@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runnel.functions import dateparts as D
+from runnel.sources import json_lines
 from runnel.sources import parcel_json as PJ
 from runnel.sources.tables import read_table, scratch_path
 
@@ -101,3 +102,8 @@ def run_json_dates_job(spark: SparkSession, input_path: str, quarantine_path: st
     ok = parsed.filter(F.col("status") == PJ.STATUS_OK)
     flat = D.date_structs_to_string(ok, PJ.DATE_FIELDS)
     return flat.select(*PJ.RECORD_ORDER)
+
+
+def json_values_as_written(spark: SparkSession, base: str) -> DataFrame:
+    """Every value of every well-formed raw line, as it was written."""
+    return json_lines.unfold(read_table(spark, base, "parcel_json"))

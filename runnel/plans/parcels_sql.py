@@ -1,5 +1,5 @@
 """DuckDB statements for the parcel jobs, using DuckDB's own
-JSON reader instead of Spark's variant parser."""
+JSON reader instead of Spark's."""
 
 _JOIN = "{c}.year || '-' || {c}.month || '-' || {c}.day || '-' || {c}.hour || '-' || {c}.minute || '-' || {c}.second"
 

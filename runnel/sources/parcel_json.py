@@ -1,18 +1,19 @@
 """Raw JSON Lines parcel records: parsing, quarantine and schema inference.
 
-A body is *well-formed* when it is exactly one JSON object.  Parsing uses
-Spark's variant type (``try_parse_json``), so one parse serves every field:
-text fields are read as strings (a number gives its decimal text) and the
-date objects as structs of six text parts.  Malformed lines keep their
-``line_id`` for quarantine.
+A body is *well-formed* when it is exactly one JSON object.  Text fields are read
+as strings (a number as it was written) and the date objects as structs of six
+text parts.  Malformed lines keep their ``line_id`` for quarantine.
 """
 
 from __future__ import annotations
 
+import re
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runnel.sources.tables import materialize
+from runnel.sources.json_lines import parse, record, values
 
 TEXT_FIELDS = ("MODEL", "CODE", "WEIGHT", "TOTAL", "PACKAGE")
 DATE_FIELDS = ("START_Time", "REGISTED", "SCHEDULED")
@@ -23,17 +24,6 @@ STATUS_OK = "ok"
 STATUS_MALFORMED = "malformed"
 
 
-def parse_body(body: Column) -> Column:
-    """Variant of a well-formed body (one JSON object), else null.
-
-    The parser ignores what follows the first value, so the body is parsed as
-    one of two fields; anything beyond a single value breaks or adds to them."""
-    whole = F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit(',"end":1}')))
-    value = F.try_variant_get(whole, "$.body", "variant")
-    fields = F.size(F.try_variant_get(whole, "$", "map<string,variant>"))
-    return F.when((fields == 2) & F.schema_of_variant(value).startswith("OBJECT"), value)
-
-
 def parse_records(lines: DataFrame, body: str = "body", keep=("line_id",)) -> DataFrame:
     """``keep`` columns, ``status`` and the record fields of each line.
 
@@ -41,19 +31,10 @@ def parse_records(lines: DataFrame, body: str = "body", keep=("line_id",)) -> Da
     null when the object is null or missing.  All parsed columns are null
     for malformed lines.
     """
-    v = parse_body(F.col(body))
-    parsed = lines.select(*keep, v.alias("_v"))
-    ok = F.col("_v").isNotNull()
-    fields = [F.try_variant_get("_v", f"$.{name}", "string").alias(name) for name in TEXT_FIELDS]
-    dates = [
-        F.try_variant_get("_v", f"$.{name}", DATE_PARTS_TEXT).alias(name) for name in DATE_FIELDS
-    ]
-    return parsed.select(
-        *keep,
-        F.when(ok, F.lit(STATUS_OK)).otherwise(F.lit(STATUS_MALFORMED)).alias("status"),
-        *fields,
-        *dates,
-    )
+    fields = ", ".join([*(f"{name} string" for name in TEXT_FIELDS), *(f"{name} {DATE_PARTS_TEXT}" for name in DATE_FIELDS)])
+    parsed = lines.select(*keep, record(F.col(body), fields, exact=True).alias("_r"))
+    status = F.when(F.col("_r").isNotNull(), F.lit(STATUS_OK)).otherwise(F.lit(STATUS_MALFORMED))
+    return parsed.select(*keep, status.alias("status"), "_r.*")
 
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -64,17 +45,21 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     return read_lines(spark, path).withColumnRenamed("value", "body")
 
 
-def _leaf_kind(value: Column) -> Column:
-    schema = F.schema_of_variant(value)
-    return (
-        F.when(schema.startswith("OBJECT"), F.lit("object"))
-        .when(schema == "VOID", F.lit("null"))
-        .when(schema == "BOOLEAN", F.lit("boolean"))
-        .when(schema.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.lit("integer"))
-        .when(schema.rlike(r"^DECIMAL\(\d+,0\)$"), F.lit("integer"))
-        .when(schema.startswith("DECIMAL") | schema.isin("DOUBLE", "FLOAT"), F.lit("fraction"))
-        .otherwise(F.lit("other"))
-    )
+def _kind_batches(batches):
+    """The distinct paths and kinds of value in each batch."""
+    for batch in batches:
+        seen = set()
+        for body in batch.column("body").to_pylist():
+            inside = None
+            for path, kind, text in values(parse(body) or []):
+                if inside is not None and path[: len(inside)] == inside:
+                    continue  # an array is a value as a whole
+                inside = path if kind == "array" else None
+                if path:
+                    if kind == "number":
+                        kind = "integer" if re.fullmatch("-?[0-9]+", text) else "fraction"
+                    seen.add((".".join(path), kind))
+        yield pa.RecordBatch.from_pylist([{"path": p, "kind": k} for p, k in sorted(seen)], pa.schema([("path", pa.string()), ("kind", pa.string())]))
 
 
 def infer_leaf_types(lines: DataFrame, body: str = "body") -> DataFrame:
@@ -85,28 +70,9 @@ def infer_leaf_types(lines: DataFrame, body: str = "body") -> DataFrame:
     all are numbers and some are not integers, 'boolean' when all are
     booleans, otherwise 'string' (mixed kinds, arrays, text, or never
     non-null).  A path seen both as an object and as a value is 'string' and
-    its children are dropped.  Objects are unnested one level per step; each
-    step is a distributed generator and the loop ends at the deepest level.
+    its children are dropped.  One pass over the lines finds what kinds each path has.
     """
-    spark = lines.sparkSession
-    frontier = lines.select(parse_body(F.col(body)).alias("_v")).filter(F.col("_v").isNotNull())
-    frontier = frontier.select(F.lit("").alias("_prefix"), "_v")
-    seen = None
-    while True:
-        entries = frontier.lateralJoin(spark.tvf.variant_explode(F.col("_v").outer())).select(
-            F.concat(F.col("_prefix"), F.col("key")).alias("path"),
-            F.col("value"),
-        )
-        kinds = entries.select("path", "value", _leaf_kind(F.col("value")).alias("kind"))
-        level = kinds.groupBy("path", "kind").agg(F.count(F.lit(1)).alias("n"))
-        seen = level if seen is None else seen.unionByName(level)
-        frontier = materialize(
-            kinds.filter(F.col("kind") == "object").select(
-                F.concat(F.col("path"), F.lit(".")).alias("_prefix"), F.col("value").alias("_v")
-            )
-        )
-        if frontier.isEmpty():
-            break
+    seen = lines.select(F.col(body).alias("body")).mapInArrow(_kind_batches, "path string, kind string")
     per_path = seen.groupBy("path").agg(F.collect_set("kind").alias("kinds"))
     kinds_col = F.col("kinds")
     values = F.array_except(kinds_col, F.array(F.lit("object"), F.lit("null")))
