@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from runnel.sources.tables import materialize
+
 
 def tokens(text: Column) -> Column:
     """Array of the space-separated tokens of ``text`` (null stays null)."""
@@ -100,3 +102,17 @@ def heavy_hitters(counts: DataFrame, share: float) -> DataFrame:
     return counts.filter(F.col("count") >= total * F.lit(share)).select(
         "word", F.col("count").cast("long").alias("count_estimate")
     )
+
+
+def collocations(df: DataFrame, text: str) -> DataFrame:
+    """``word, next_word, count, lift`` for every two tokens that stand side by side in
+    a row: how often they do, and how many times as often as if tokens were mixed at
+    random among the pairs."""
+    every = tokens(F.col(text))
+    pairs = F.arrays_zip(F.slice(every, 1, F.size(every) - 1).alias("word"), F.slice(every, 2, F.size(every) - 1).alias("next_word"))
+    found = df.filter(F.size(every) > 1).select(F.explode(pairs).alias("p")).select("p.word", "p.next_word")
+    counts = materialize(found.groupBy("word", "next_word").agg(F.count(F.lit(1)).alias("count")))
+    first, second = (counts.groupBy(c).agg(F.sum("count").alias(f"_{c}")) for c in ("word", "next_word"))
+    total = counts.select(F.sum("count").cast("double")).scalar()
+    lift = F.col("count") * total / (F.col("_word").cast("double") * F.col("_next_word"))
+    return counts.join(first, "word").join(second, "next_word").select("word", "next_word", "count", lift.alias("lift"))

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from runnel.operators import sessions as S
 from runnel.operators.intervals import peak_concurrency
@@ -350,3 +351,34 @@ def sessions_rolling_by_device(spark: SparkSession, base: str) -> DataFrame:
     return S.sessionize(clicks, ["user_id", "device"], "t").select(
         "click_id", "user_id", "device", "session_no", F.timestamp_seconds("session_start").alias("session_start")
     )
+
+
+def _session_clicks(spark: SparkSession, base: str) -> tuple[DataFrame, WindowSpec]:
+    """Clicks with their page and rolling-cap session_start, and the window that
+    orders a session's clicks.  The cap keeps even a crawler's sessions short."""
+    m = load_model(spark, base, extra=("page",))
+    starts = m.rolled.select("user_id", "t", "session_start")
+    return m.clicks.join(starts, on=["user_id", "t"]), Window.partitionBy("user_id", "session_start").orderBy("t", "click_id")
+
+
+def page_transitions(spark: SparkSession, base: str) -> DataFrame:
+    """How often users go from one page directly to the next within a session, and
+    how many users do."""
+    clicks, in_order = _session_clicks(spark, base)
+    steps = clicks.select("user_id", F.col("page").alias("from_page"), F.lead(F.struct("page")).over(in_order).alias("to"))
+    steps = steps.filter(F.col("to").isNotNull()).groupBy("from_page", F.col("to.page").alias("to_page"), "user_id").count()
+    return steps.groupBy("from_page", "to_page").agg(F.sum("count").alias("transitions"), F.count("user_id").alias("users"))
+
+
+def checkout_funnel_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Sessions of each UTC day, and how many of them search, then add to the cart,
+    then go to the checkout."""
+    clicks, in_order = _session_clicks(spark, base)
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    steps = clicks.withColumn("searched", F.col("page").startswith("/search/"))
+    for step, prefix, earlier in (("carted", "/cart/", "searched"), ("checked_out", "/checkout/", "carted")):
+        steps = steps.withColumn(step, F.col("page").startswith(prefix) & F.coalesce(F.bool_or(earlier).over(before), F.lit(False)))
+    names = ["searched", "carted", "checked_out"]
+    sessions = steps.groupBy("user_id", "session_start").agg(*[F.bool_or(c).alias(c) for c in names])
+    day = F.date_from_unix_date(F.floor(F.col("session_start") / S.DAY).cast("int"))
+    return sessions.groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("sessions"), *[F.count_if(c).alias(c) for c in names])

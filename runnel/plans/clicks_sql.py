@@ -218,3 +218,24 @@ SELECT vc.click_id, vc.own AS user_id, vc.device, s.rno::INT AS session_no, to_t
 FROM vc JOIN s USING (user_id, t)
 """
 )
+
+_SESSION_CLICKS = (
+    "WITH s AS (" + SESSION_WALK + "), vc AS (" + VALID_CLICKS + r"""),
+c AS (SELECT vc.user_id, vc.page, s.rno, s.anchor, row_number() OVER (PARTITION BY vc.user_id, s.rno ORDER BY vc.t, vc.click_id) AS k
+      FROM vc JOIN s USING (user_id, t))
+"""
+)
+
+PAGE_TRANSITIONS = _SESSION_CLICKS + """
+SELECT a.page AS from_page, b.page AS to_page, count(*)::BIGINT AS transitions, count(DISTINCT a.user_id)::BIGINT AS users
+FROM c a JOIN c b ON a.user_id = b.user_id AND a.rno = b.rno AND b.k = a.k + 1 GROUP BY ALL
+"""
+
+CHECKOUT_FUNNEL_DAILY = _SESSION_CLICKS + """,
+f AS (SELECT user_id, rno, min(k) AS k FROM c WHERE page LIKE '/search/%' GROUP BY ALL),
+g AS (SELECT user_id, rno, min(c.k) AS k FROM c JOIN f USING (user_id, rno) WHERE c.page LIKE '/cart/%' AND c.k > f.k GROUP BY ALL),
+h AS (SELECT DISTINCT user_id, rno FROM c JOIN g USING (user_id, rno) WHERE c.page LIKE '/checkout/%' AND c.k > g.k),
+o AS (SELECT user_id, rno, to_timestamp(min(anchor))::DATE AS day FROM c GROUP BY ALL)
+SELECT day, count(*)::BIGINT AS sessions, count(f.rno)::BIGINT AS searched, count(g.rno)::BIGINT AS carted, count(h.rno)::BIGINT AS checked_out
+FROM o LEFT JOIN f USING (user_id, rno) LEFT JOIN g USING (user_id, rno) LEFT JOIN h USING (user_id, rno) GROUP BY day
+"""

@@ -54,3 +54,12 @@ SELECT file_name, word, count,
        count * ln((SELECT count(DISTINCT file_name) FROM text_lines) / count(*) OVER (PARTITION BY word)) AS tf_idf
 FROM c
 """
+
+WORD_COLLOCATIONS = """
+WITH t AS (SELECT string_split(value, ' ') AS w FROM text_lines),
+p AS (SELECT unnest(w[1:len(w) - 1]) AS word, unnest(w[2:len(w)]) AS next_word FROM t WHERE len(w) > 1),
+c AS (SELECT word, next_word, count(*)::BIGINT AS count FROM p GROUP BY ALL)
+SELECT word, next_word, count, count::DOUBLE * (SELECT count(*) FROM p)
+       / (sum(count) OVER (PARTITION BY word)::DOUBLE * sum(count) OVER (PARTITION BY next_word)) AS lift
+FROM c
+"""

@@ -14,7 +14,7 @@ JOBS = {
         "click_event_gaps", "click_gap_sessions", "click_session_elapsed", "one_time_cap_sessions_job",
         "click_sessions_rolling", "session_numbering_diff", "session_summary", "session_daily_stats",
         "top_users_by_sessions", "session_length_histogram", "landing_pages", "events_gap_sessions",
-        "click_ingest_clean", "sessions_rolling_by_device",
+        "click_ingest_clean", "sessions_rolling_by_device", "page_transitions", "checkout_funnel_daily",
     ]),
     sequences: (sequences_sql, [
         "sort_positions", "sort_positions_global", "three_way_partition", "three_way_partition_global",
@@ -27,7 +27,7 @@ JOBS = {
     text: (text_sql, [
         "word_count", "top_words", "word_file_frequency", "word_count_each_line",
         "word_count_by_line_content", "term_count_each_line", "term_total_in_corpus",
-        "approx_top_words", "documents_word_count", "word_count_per_day", "word_tf_idf",
+        "approx_top_words", "documents_word_count", "word_count_per_day", "word_tf_idf", "word_collocations",
     ]),
     parcels: (parcels_sql, [
         "date_structs_to_string", "date_structs_to_timestamp", "read_parcel_json", "parcel_json_to_table",

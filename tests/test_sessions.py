@@ -6,6 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from runnel.operators import sessions as S
+from runnel.plans import clicks as clicks_jobs
 from runnel.plans.clicks import build_model, one_time_cap_sessions
 from runnel.sources.clicks import valid_clicks
 
@@ -193,3 +194,12 @@ def test_rolling_cap_over_sixty_days_matches_a_plain_loop(spark):
     rows = spark.createDataFrame([(u, t) for u, ts in times.items() for t in ts], "user_id string, t long")
     found = S.sessionize(rows, ["user_id"], "t").collect()
     assert {(r.user_id, r.t, r.session_start) for r in found} == expected and len(found) == len(expected)
+
+
+def test_transitions_follow_ties_and_cross_midnight(spark, tmp_path):
+    # clicks made up for the test: 2 and 3 are tied, 4 comes after midnight, 6 after the cap of two hours
+    times = ["23:30:00", "23:50:00", "23:50:00.9", "2 00:10:00", "2 00:39:00", "2 01:09:00", "2 01:35:00"]
+    rows = [(k, "u", f"2026-03-0{x if x[1] == ' ' else '1 ' + x}", f"/{k}", "web", None) for k, x in enumerate(times, 1)]
+    spark.createDataFrame(rows[::-1], SCHEMA).write.parquet(str(tmp_path / "click_log.parquet"))
+    found = clicks_jobs.page_transitions(spark, str(tmp_path)).collect()
+    assert sorted(map(tuple, found)) == [(f"/{a}", f"/{a + 1}", 1, 1) for a in (1, 2, 3, 4, 5)]
