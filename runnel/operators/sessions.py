@@ -263,6 +263,21 @@ def sessionize(
     return rows.join(found, ["_key", "_t"], "left").select(*df.columns, "session_no", "session_start")
 
 
+def session_table(
+    events: DataFrame, keys: Sequence[str], gap: int = DEFAULT_GAP, max_length: int | None = DEFAULT_MAX_LENGTH
+) -> DataFrame:
+    """One row per session of ``events``, which have whole epoch seconds ``t``: the keys,
+    ``session_start`` and ``session_end`` as timestamps, and ``events``, how many it
+    has.  By the gap and the rolling cap, or by the gap alone if ``max_length`` is None."""
+    seconds = materialize(gap_sessions(second_counts(events, keys), keys, gap=gap))
+    if max_length is None:
+        started = seconds.withColumn("session_start", F.col("gap_start"))
+    else:
+        started = rolling_session_starts(seconds, keys, max_length=max_length)
+    found = started.groupBy(*keys, "session_start").agg(F.max("t").alias("session_end"), F.sum("events").alias("events"))
+    return found.withColumns({c: F.timestamp_seconds(c) for c in ("session_start", "session_end")})
+
+
 def session_label(user, number) -> "F.Column":
     """``user + ' session_val----->' + number``; null when the user is null."""
     return F.concat(F.col(user).cast("string"), F.lit(LABEL_SEPARATOR), F.col(number).cast("string"))

@@ -1,13 +1,12 @@
 """Stored tables kept current as batches land.
 
-Sessions: the store keeps every valid click (``clicks``) and the rolling-cap
-sessions (``sessions``), both partitioned by a hash bucket of the user.  A
-daily batch adds its clicks (de-duplicated by click_id against what is
-stored), recomputes sessions only for the users it touches - late clicks may
-merge, split or renumber their sessions - and overwrites only the touched
-bucket partitions, carrying untouched users over unchanged.  Sessions are a
-function of the stored clicks, so rerunning a batch after a stop gives the
-same table.
+Sessions: each daily batch adds a folder of its new clicks, and one of the changes
+that they make to the rolling-cap sessions of the users they touch - late clicks may
+merge, split or move sessions.  Nothing stored is rewritten.  The sessions after any
+batch are the last change of each up to it, so every version stays readable.  What a
+batch writes depends on the batches before it alone, and it counts only once its day
+stands in the list of commits; a batch that was stopped, or is run again, leaves the
+same clicks, changes and versions.
 
 Word counts: each group of landed files produces a new version folder
 holding the full counts and the list of applied files; a version becomes
@@ -17,22 +16,17 @@ between writes never double-counts, and files already applied are skipped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from runnel.operators import words as W
-from runnel.plans.clicks import build_model
+from runnel.operators.sessions import session_table
 from runnel.sources.clicks import valid_clicks
 from runnel.sources.tables import materialize, scratch_path
 
-USER_BUCKETS = 16
-
-
-def _user_bucket(col: str = "user_id", buckets: int = USER_BUCKETS):
-    return F.pmod(F.hash(F.col(col)), F.lit(buckets)).cast("int")
-
-
 def _utc_day(ts: str):
     """The UTC calendar date of an instant, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ts)) / 86400).cast("int"))
@@ -45,59 +39,83 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def apply_click_batch(spark: SparkSession, batch: DataFrame, store: str) -> None:
-    """Merge one batch of valid clicks (``click_id, user_id, t``) into the
-    store and refresh the sessions of the users it touches."""
-    batch = batch.select("click_id", "user_id", "t").withColumn("ub", _user_bucket())
-    buckets = [r.ub for r in batch.select("ub").distinct().collect()]
-    if not buckets:
-        return
-    stored = _read_or_none(spark, f"{store}/clicks")
-    if stored is not None:
-        stored = stored.filter(F.col("ub").isin(buckets)).select("click_id", "user_id", "t", "ub")
-        merged = stored.unionByName(batch).dropDuplicates(["click_id"])
-    else:
-        merged = batch.dropDuplicates(["click_id"])
-    merged = materialize(merged)
-    touched = batch.select("user_id").distinct()
-    fresh = build_model(merged.join(touched, "user_id", "left_semi")).sessions
-    fresh = fresh.select(
-        "user_id",
-        "session_no",
-        F.timestamp_seconds("session_start").alias("started_at"),
-        F.timestamp_seconds("session_end").alias("ended_at"),
-        F.col("events").alias("clicks"),
-    ).withColumn("ub", _user_bucket())
-    old = _read_or_none(spark, f"{store}/sessions")
-    if old is not None:
-        kept = old.filter(F.col("ub").isin(buckets)).join(touched, "user_id", "left_anti")
-        sessions = materialize(kept.unionByName(fresh))
+def _before(spark: SparkSession, store: str, table: str, day: date | None) -> DataFrame | None:
+    """What ``table`` holds from the batches committed before ``day`` (of all, if None)."""
+    commits = _read_or_none(spark, f"{store}/commits")
+    days = [] if commits is None else [r.day for r in commits.distinct().collect() if day is None or r.day < day]
+    return spark.read.parquet(f"{store}/{table}").filter(F.col("batch").isin(days)) if days else None
+
+
+def _last_changes(changes: DataFrame) -> DataFrame:
+    """The sessions that stand after ``changes``."""
+    last = F.max_by(F.struct("change", "session_end", "clicks"), "batch").alias("last")
+    found = changes.groupBy("user_id", "session_start").agg(last).filter("last.change != 'delete'")
+    return found.select("user_id", "session_start", "last.session_end", "last.clicks")
+
+
+def apply_click_batch(spark: SparkSession, batch: DataFrame, store: str, day: date) -> None:
+    """Store the valid clicks (``click_id, user_id, t``) that arrived on ``day`` and the
+    sessions that they change."""
+    known = _before(spark, store, "clicks", day)
+    fresh = batch.select("click_id", "user_id", "t").dropDuplicates(["click_id"])
+    if known is not None:
+        fresh = fresh.join(known, "click_id", "left_anti")
+    fresh.write.mode("overwrite").parquet(f"{store}/clicks/batch={day}")
+    fresh = spark.read.parquet(f"{store}/clicks/batch={day}")
+    touched = fresh.select("user_id").distinct()
+    clicks = fresh if known is None else fresh.unionByName(known.drop("batch").join(touched, "user_id", "left_semi"))
+    now = session_table(clicks, ["user_id"]).select("user_id", "session_start", F.struct("session_end", F.col("events").alias("clicks")).alias("new"))
+    changes = _before(spark, store, "changes", day)
+    if changes is None:
+        both = now.withColumn("old", F.lit(None).cast(now.schema["new"].dataType))
     else:
-        sessions = materialize(fresh)
-    dynamic = {"partitionOverwriteMode": "dynamic"}
-    merged.write.mode("overwrite").options(**dynamic).partitionBy("ub").parquet(f"{store}/clicks")
-    sessions.write.mode("overwrite").options(**dynamic).partitionBy("ub").parquet(f"{store}/sessions")
+        then = _last_changes(changes.join(touched, "user_id", "left_semi"))
+        both = now.join(then.select("user_id", "session_start", F.struct("session_end", "clicks").alias("old")), ["user_id", "session_start"], "full")
+    change = F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").when(F.col("new") != F.col("old"), "update")
+    found = both.select("user_id", "session_start", change.alias("change"), F.coalesce("new", "old").alias("s"))
+    found.filter("change is not null").select("user_id", "session_start", "change", "s.*").write.mode("overwrite").parquet(f"{store}/changes/batch={day}")
+    spark.createDataFrame([(day,)], "day date").coalesce(1).write.mode("append").parquet(f"{store}/commits")
 
 
-def run_sessions_incremental(spark: SparkSession, click_log_path: str, store: str) -> DataFrame:
-    """Apply the click log in daily batches (UTC date of ingest_time, in
-    order) and return the stored sessions table."""
-    clicks = valid_clicks(spark.read.parquet(click_log_path)).withColumn(
-        "batch_day", _utc_day("ingest_time")
-    )
+def session_changes(spark: SparkSession, store: str) -> DataFrame | None:
+    """``batch, user_id, session_start, change, session_end, clicks`` of all batches;
+    ``change`` is ``insert``, ``update`` or ``delete``."""
+    return _before(spark, store, "changes", None)
+
+
+def sessions_after(spark: SparkSession, store: str, day: date | None = None) -> DataFrame:
+    """The sessions after the batch of ``day`` (the last one, if None), numbered for
+    each user: ``user_id, session_no, started_at, ended_at, clicks``."""
+    changes = session_changes(spark, store)
+    table = _last_changes(changes if day is None else changes.filter(F.col("batch") <= F.lit(day)))
+    number = F.row_number().over(Window.partitionBy("user_id").orderBy("session_start"))
+    return table.select("user_id", number.alias("session_no"), F.col("session_start").alias("started_at"), F.col("session_end").alias("ended_at"), "clicks")
+
+
+def run_sessions_incremental(spark: SparkSession, click_log_path: str, store: str) -> None:
+    """Apply the click log to ``store`` in daily batches (UTC date of ingest_time, in
+    order)."""
+    clicks = valid_clicks(spark.read.parquet(click_log_path)).select("click_id", "user_id", "t", _utc_day("ingest_time").alias("day"))
     clicks = materialize(clicks)
-    days = [r.batch_day for r in clicks.select("batch_day").distinct().orderBy("batch_day").collect()]
-    for day in days:
-        apply_click_batch(spark, clicks.filter(F.col("batch_day") == F.lit(day)), store)
-    return spark.read.parquet(f"{store}/sessions").select(
-        "user_id", "session_no", "started_at", "ended_at", "clicks"
-    )
+    for r in clicks.select("day").distinct().orderBy("day").collect():
+        apply_click_batch(spark, clicks.filter(F.col("day") == F.lit(r.day)), store, r.day)
+
+
+def _session_store(spark: SparkSession, base: str) -> str:
+    store = scratch_path(spark, "session-store")
+    run_sessions_incremental(spark, f"{base.rstrip('/')}/click_log.parquet", store)
+    return store
 
 
 def sessions_incremental_merge(spark: SparkSession, base: str) -> DataFrame:
-    return run_sessions_incremental(
-        spark, f"{base.rstrip('/')}/click_log.parquet", scratch_path(spark, "session-store")
-    )
+    """The sessions table after all daily batches."""
+    return sessions_after(spark, _session_store(spark, base))
+
+
+def session_changes_feed(spark: SparkSession, base: str) -> DataFrame:
+    """Every session that a daily batch added, changed or removed."""
+    changes = session_changes(spark, _session_store(spark, base))
+    return changes.select(F.col("batch").alias("batch_day"), "user_id", "session_start", "change", "session_end", "clicks")
 
 
 def _current_version(spark: SparkSession, store: str) -> int | None:

@@ -30,7 +30,6 @@ from pyspark.sql.streaming import StreamingQuery
 from runnel.functions.clicktime import whole_seconds
 from runnel.operators import sessions as S
 from runnel.sources.clicks import STATUS_OK, valid_clicks, with_parsed_time
-from runnel.sources.tables import materialize
 
 DELAY = "1 hour"
 #: How far files can land out of the order in which their clicks arrived.
@@ -127,7 +126,7 @@ def run_until_end(stream: DataFrame, store_path: str, checkpoint_path: str, gap:
         closed = [r.batch for r in kept.filter("click_id is null").select("batch").distinct().orderBy("batch").collect()]
         if batch_id in closed:
             log = kept.filter("click_id is not null").filter(F.col("batch") > ([-1, *closed][-2]))
-            _sessions(log.dropDuplicates(["click_id"]), gap, max_length).write.mode("overwrite").parquet(f"{store_path}/sessions/log={batch_id}")
+            S.session_table(log.dropDuplicates(["click_id"]), ["user_id"], gap, max_length).write.mode("overwrite").parquet(f"{store_path}/sessions/log={batch_id}")
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint_path).trigger(availableNow=True)
     writer.foreachBatch(take).start().awaitTermination()
@@ -136,20 +135,8 @@ def run_until_end(stream: DataFrame, store_path: str, checkpoint_path: str, gap:
 def closed_sessions(spark: SparkSession, store_path: str) -> DataFrame:
     """The sessions of all logs that have ended: ``user_id, session_start,
     session_end, clicks``."""
-    return spark.read.parquet(f"{store_path}/sessions").drop("log")
-
-
-def _sessions(clicks: DataFrame, gap: int, max_length: int | None) -> DataFrame:
-    keys = ["user_id"]
-    seconds = materialize(S.gap_sessions(S.second_counts(clicks, keys), keys, gap=gap))
-    if max_length is None:
-        started = seconds.withColumn("session_start", F.col("gap_start"))
-    else:
-        started = S.rolling_session_starts(seconds, keys, max_length=max_length)
-    found = started.groupBy(*keys, "session_start").agg(F.max("t").alias("session_end"), F.sum("events").alias("clicks"))
-    return found.select(
-        "user_id", F.timestamp_seconds("session_start").alias("session_start"), F.timestamp_seconds("session_end").alias("session_end"), "clicks"
-    )
+    found = spark.read.parquet(f"{store_path}/sessions")
+    return found.select("user_id", "session_start", "session_end", F.col("events").alias("clicks"))
 
 
 def invalid_click_stream(raw: DataFrame) -> DataFrame:
