@@ -7,7 +7,9 @@ log probability in every language, so one search serves all languages.  A text
 goes to the language with the lowest cross-entropy per character.
 
 A text is rejected if it has no letter, or if its cross-entropy lies above what
-the language's own training texts reach, by a margin that shrinks with length.
+labelled texts of the language reach that its model has not learned from, by a margin
+that shrinks with length.  With fewer than ``LEAST`` labelled texts, all are learned
+from and the language accepts whatever is nearest to it.
 
 Models learn from a bounded number of labelled texts (``SAMPLE`` a language,
 picked by a hash of the text), which also bounds their size.  Letters are used
@@ -30,6 +32,8 @@ from runnel.sources.tables import materialize, read_table
 ORDER = 5
 #: Labelled texts a language learns from, at most about.
 SAMPLE = 1000
+#: From so many labelled texts on, one in ``SPARE`` is kept to set the limit.
+LEAST, SPARE = 50, 5
 UNKNOWN = "und"
 _CHARS = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -104,7 +108,7 @@ class Models:
         self.langs = sorted(counted["lang"].unique())
         self.probability: list[tuple[np.ndarray, np.ndarray]] = []
         self.backoff: list[tuple[np.ndarray, np.ndarray]] = [(np.zeros(0, np.uint64), np.zeros((0, len(self.langs)), np.float32))]
-        self.limits = np.zeros((len(self.langs), 2))
+        self.limits = np.full((len(self.langs), 2), np.inf)
         counted = counted.astype({"gram": np.uint64, "shorter": np.uint64, "context": np.uint64})
         n_chars = counted.loc[counted["n"] == 0, "gram"].nunique() + 1
         lower = None
@@ -143,6 +147,8 @@ class Models:
 
     @staticmethod
     def _rows(table: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if not len(table):  # no text is as long as the n-gram
+            return np.zeros(len(grams), np.int64), np.zeros(len(grams), bool)
         at = np.minimum(np.searchsorted(table, grams), len(table) - 1)
         return at, table[at] == grams
 
@@ -200,8 +206,9 @@ def learn(labelled: DataFrame, lang: str = "lang", text: str = "text") -> Models
         return None
     chance = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, SAMPLE / n))])
     drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < chance[F.col("lang")] * (1 << 30)
-    sample = materialize(rows.filter(drawn))
-    counted = sample.mapInArrow(_gram_batches, "lang string, n long, gram long, shorter long, context long, times long")
+    spare = F.col("lang").isin([lang for lang, n in sizes.items() if n >= LEAST]) & (F.pmod(F.hash("text"), F.lit(SPARE)) == 0)
+    sample = materialize(rows.filter(drawn).withColumn("spare", spare))
+    counted = sample.filter("not spare").drop("spare").mapInArrow(_gram_batches, "lang string, n long, gram long, shorter long, context long, times long")
     counted = counted.groupBy("lang", "n", "gram", "shorter", "context").agg(F.sum("times").alias("times"))
     table = counted.toArrow().to_pandas(strings_to_categorical=True, split_blocks=True, self_destruct=True)  # no Python object for each count
     if table.empty:
@@ -218,8 +225,9 @@ def learn(labelled: DataFrame, lang: str = "lang", text: str = "text") -> Models
                 entropy, size = shared.value.entropy(texts[a:b])
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), pa.array(list(entropy), pa.list_(pa.float64())), pa.array(size)], ["lang", "entropy", "size"])
 
-    seen = sample.mapInArrow(measure, "lang string, entropy array<double>, size long").toPandas()
-    models.calibrate(seen["lang"].to_numpy(), np.stack(seen["entropy"].to_numpy()), seen["size"].to_numpy())
+    unseen = sample.filter("spare").drop("spare").mapInArrow(measure, "lang string, entropy array<double>, size long").toPandas()
+    if len(unseen):
+        models.calibrate(unseen["lang"].to_numpy(), np.stack(unseen["entropy"].to_numpy()), unseen["size"].to_numpy())
     return models
 
 

@@ -48,6 +48,23 @@ def test_languages(spark):
     assert named[:3] == ["und"] * 3 and not accepted.any() and not score[:3].any()
 
 
+def test_unseen_texts_of_rare_languages_stay(spark):
+    rng = random.Random(4)
+    parts = {"aa": ["tha", "ing", "er", "ou"], "bb": ["eau", "ent", "que", "é"]}  # made-up languages
+    text = lambda lang, n: " ".join("".join(rng.choices(parts[lang], k=3)) for _ in range(n))
+    for few in (1, 3, 10, 60):
+        labelled = [("aa", text("aa", 50)) for _ in range(200)] + [("bb", text("bb", 50)) for _ in range(few)]
+        models = language_id.learn(spark.createDataFrame(labelled, "lang string, text string"))
+        named, _, accepted = models.predict([text("bb", 100) for _ in range(50)])
+        assert set(named) == {"bb"} and accepted.all()
+
+
+def test_labelled_texts_of_a_few_letters(spark):
+    models = language_id.learn(spark.createDataFrame([("aa", "ab"), ("bb", "c"), ("aa", "")], "lang string, text string"))
+    named, _, accepted = models.predict(["ab", "c", "a long text", None])
+    assert named[0] == "aa" and set(named[1:3]) <= {"aa", "bb"} and named[3] == "und" and accepted.tolist() == [True] * 3 + [False]
+
+
 def test_page_text(spark):
     # pages made up for the test
     page = "<html><head><title>T</title><script>x='</p>'</script></head><body><nav><a href=/>Home</a></nav>{}<footer>Foot</footer></body></html>"
