@@ -94,7 +94,7 @@ class Encoder:
         cut = pc.replace_substring(pc.replace_substring(texts, " ", _CUT + " "), "\n", _CUT + "\n")
         pieces = pc.if_else(whole, pa.scalar([], pa.large_list(pa.large_string())), pc.split_pattern(cut, _CUT).cast(pa.large_list(pa.large_string())))
         words = pieces.flatten().dictionary_encode()
-        number = np.array([self._number(p) for p in words.dictionary.to_pylist()], dtype=np.int64)[np.asarray(words.indices)] if len(words) else np.zeros(0, np.int64)
+        number = np.array([self._number(p) for p in words.dictionary.to_numpy(zero_copy_only=False)], dtype=np.int64)[np.asarray(words.indices)] if len(words) else np.zeros(0, np.int64)
         ends = np.array(self.ends)
         size = ends[number + 1] - ends[number]
         total = np.append(0, np.cumsum(size))
