@@ -1,20 +1,28 @@
 """Language-model scores from a hashed maximum-entropy model.
 
-A token's probability is that of its class in its context times that of the
-token within its class.  Classes follow from a word's last letters, so every
-word has one, seen before or not.  The class probability is a softmax over
-hashed features of the words before: the last word, the last two, and the words
-two and three places back.  The probability within a class comes from token
-counts over the whole training text with one count added to each, and one left
-for words never seen; so all probabilities add up to one.
-
-The weights are trained in rounds.  In each, every task updates its own copy on
-its share of the training text, and the copies are averaged.  Token counts are
-looked up in two ways: the most frequent words, a bounded number, are sent to
-all tasks; the others are joined.
+Words stand in classes within classes: eight, each of eight, and so on.  A
+token's probability is the product of those of its classes, each among the eight
+of the class around it, and of its share of its innermost class.  The outer
+classes follow from a word's last letters, the inner ones from its hash, so every
+word has them, seen before or not.
+
+Each choice among eight is a softmax.  It begins with how often the classes occur
+and adds the weights of what stands before: the last word, the last two, and the
+word two places back.  Such a context has eight weights for each class
+that it chooses within, in a hashed table.  The table grows with the square root
+of the training text, as vocabularies do.  The share within an innermost class
+comes from token counts with one added to each, and one left for words never
+seen; so all probabilities add up to one.
+
+The weights are trained in rounds.  In each, every task changes its own copy on
+its share of the training text.  A weight's new value is the mean over the tasks
+that met it, by how much they learned about it.  Token counts are looked up in
+two ways: the most frequent words, a bounded number, are sent to all tasks; the
+others are joined.
 
 Words are separated by ASCII white space, with A-Z in lower case.  Each text
-ends with one more token.  Null and empty texts are that token alone.
+ends with one more token.  Null and empty texts are that token alone.  Repeated
+rows are all learned from and all scored.
 """
 
 from __future__ import annotations
@@ -27,58 +35,88 @@ from pyspark.sql import functions as F
 from runnel.llm.words import NON_SPACE, blocks, mix, text_buffer, word_endings, word_hashes
 from runnel.sources.tables import materialize, read_table
 
-CLASSES = 64
-FEATURES = 1 << 13
-ROUNDS = 3
+WAYS = 8
+LEVELS = 5
+CLASSES = WAYS**LEVELS
+#: Contexts in the weight table for each square root of a training token.
+GROWTH = 32
+ROUNDS = 2
 #: At most this many frequent words are sent to all tasks.
 FREQUENT = 1 << 18
-_RATE = 0.5
-_BATCH = 1 << 14
+_RATE = np.float32(0.15)
+_BATCH = 1 << 15
 _END = np.uint64(0x5851F42D4C957F2D)
+_ODD = np.uint64(0x9E3779B97F4A7C15)
+_NODE_HASH = mix(np.arange(1, 2 * WAYS ** (LEVELS - 1) + 1, dtype=np.uint64))
 
 
 def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Token hashes with an end after each text, their classes, and where texts begin."""
+    """Token hashes with an end after each text, their innermost classes, and where texts begin."""
     hashes, counts = word_hashes(data, offsets, NON_SPACE)
     begins = counts + np.arange(len(counts))
     place = np.arange(len(hashes)) + np.repeat(np.arange(len(counts) - 1), np.diff(counts))
     token = np.full(int(begins[-1]), _END, dtype=np.uint64)
-    kind = np.full(len(token), CLASSES - 1, dtype=np.int64)
+    outer = np.zeros(len(token), dtype=np.uint64)
     token[place] = hashes
-    kind[place] = mix(word_endings(data, offsets, NON_SPACE).astype(np.uint64)) % np.uint64(CLASSES - 1)
-    return token, kind, begins
+    outer[place] = mix(word_endings(data, offsets, NON_SPACE).astype(np.uint64))
+    inner = np.uint64(CLASSES // WAYS**2)
+    return token, (outer % np.uint64(WAYS**2) * inner + token % inner).astype(np.int64), begins
 
 
-def features(token: np.ndarray, begins: np.ndarray) -> np.ndarray:
-    """Rows of the weight table for each token's context; row 0 always counts."""
+def contexts(token: np.ndarray, begins: np.ndarray) -> list[np.ndarray]:
+    """Hashes of what stands before each token, one array for each kind of context."""
     place = np.arange(len(token)) - np.repeat(begins[:-1], np.diff(begins))
-    back = [np.where(place >= k, np.roll(token, k), np.uint64(k)) for k in (1, 2, 3)]
-    found = [back[0], back[0] * np.uint64(3) + back[1], back[1] + np.uint64(7), back[2] + np.uint64(11)]
-    rows = [mix(x) % np.uint64(FEATURES - 1) + np.uint64(1) for x in found]
-    return np.stack([np.zeros(len(token), np.uint64), *rows], axis=1).astype(np.int64)
-
-
-def class_probabilities(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    logits = table[rows[:, 0]]
-    for k in range(1, rows.shape[1]):
-        logits += table[rows[:, k]]
-    logits -= logits.max(axis=1, keepdims=True)
-    np.exp(logits, out=logits)
-    return logits / logits.sum(axis=1, keepdims=True)
-
-
-def improve(table: np.ndarray, squares: np.ndarray, rows: np.ndarray, kind: np.ndarray) -> None:
+    back = [np.where(place >= k, np.roll(token, k), np.uint64(k)) for k in (1, 2)]
+    return [mix(x) for x in (back[0], back[0] * np.uint64(3) + back[1], back[1] + np.uint64(7))]
+
+
+def class_frequencies(n: np.ndarray) -> np.ndarray:
+    """Log shares of the classes within each class, from what the innermost ones
+    count.  A class on level ``k`` has the row of its number plus ``WAYS**k``."""
+    out = np.zeros((2 * WAYS ** (LEVELS - 1), WAYS), dtype=np.float32)
+    for level in range(LEVELS):
+        inside = n.reshape(WAYS**level, WAYS, -1).sum(axis=2)
+        out[WAYS**level : 2 * WAYS**level] = np.log(inside / inside.sum(axis=1, keepdims=True))
+    return out
+
+
+def choices(table: np.ndarray, frequencies: np.ndarray, context: list[np.ndarray], kind: np.ndarray):
+    """For each level: the rows of the table that count, the chances of the eight classes, and the token's own."""
+    shift = np.uint64(65 - len(table).bit_length())
+    for level in range(LEVELS):
+        inside = kind // WAYS ** (LEVELS - level) + WAYS**level
+        salt = _NODE_HASH[inside]
+        rows = [(((c ^ salt) * _ODD) >> shift).astype(np.int64) for c in context]
+        chance = frequencies[inside]
+        for r in rows:
+            chance += table.take(r, axis=0)
+        np.exp(np.clip(chance, -40, 40, out=chance), out=chance)
+        chance /= np.einsum("ij->i", chance)[:, None]
+        yield rows, chance, kind // WAYS ** (LEVELS - 1 - level) % WAYS
+
+
+def log_chances(table: np.ndarray, frequencies: np.ndarray, context: list[np.ndarray], kind: np.ndarray) -> np.ndarray:
+    """Log10 probabilities of the tokens' innermost classes."""
+    out, every = np.zeros(len(kind)), np.arange(len(kind))
+    for a in range(0, len(kind), _BATCH):
+        some = slice(a, a + _BATCH)
+        for _, chance, own in choices(table, frequencies, [c[some] for c in context], kind[some]):
+            out[some] += np.log10(chance[every[: len(own)], own])
+    return out
+
+
+def improve(table: np.ndarray, squares: np.ndarray, frequencies: np.ndarray, context: list[np.ndarray], kind: np.ndarray) -> None:
     """One gradient step for a batch of tokens, scaled by each weight's past gradients."""
-    error = -class_probabilities(table, rows)
-    error[np.arange(len(kind)), kind] += 1
-    for k in range(rows.shape[1]):
-        order = np.argsort(rows[:, k].astype(np.uint16), kind="stable")
-        ranked = rows[order, k]
-        at = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1]))
-        gradient = np.add.reduceat(error[order], at, axis=0) / np.sqrt(len(kind))
-        used = ranked[at]
-        squares[used] += gradient**2
-        table[used] += _RATE * gradient / np.sqrt(squares[used] + 1e-2)
+    gradient = np.zeros((WAYS, len(table)), dtype=np.float32)
+    for rows, error, own in choices(table, frequencies, context, kind):
+        np.negative(error, out=error)
+        error[np.arange(len(own)), own] += 1
+        for total, part in zip(gradient, np.ascontiguousarray(error.T)):
+            for r in rows:
+                np.add.at(total, r, part)
+    gradient = gradient.T
+    squares += gradient**2
+    table += _RATE * gradient / np.sqrt(squares + 1)
 
 
 def _token_blocks(batches, column: int):
@@ -100,43 +138,54 @@ def token_counts(texts: DataFrame) -> DataFrame:
     return counted.groupBy("word", "kind").agg(F.sum("n").alias("n"))
 
 
-def train(texts: DataFrame, rounds: int = ROUNDS) -> np.ndarray:
-    """Weights after ``rounds`` rounds, each over its own share of all texts."""
-    table = np.zeros((FEATURES, CLASSES), dtype=np.float32)
+def train(texts: DataFrame, frequencies: np.ndarray, size: int, rounds: int = ROUNDS) -> np.ndarray:
+    """Weights of ``size`` contexts, a power of two, after ``rounds`` rounds, each over its own share of all texts."""
+    table = np.zeros((size, WAYS), dtype=np.float32)
     context = texts.sparkSession.sparkContext
     parts = 32
+    step = size // 2  # a step goes over the whole table, so it takes as many more tokens as that grows
+    schema = "part long, place binary, weight binary, change binary"
+    names = ["part", "place", "weight", "change"]
+
+    def pack(part, place, weight, change):
+        columns = [place.astype(np.int32), weight.astype(np.float32), change.astype(np.float16)]
+        return pa.RecordBatch.from_arrays([pa.array([part]), *(pa.array([x.tobytes()], pa.binary()) for x in columns)], names)
+
     for k in range(rounds):
-        shared = context.broadcast(table)
+        shared = context.broadcast((table, frequencies))
 
         def learn(batches, shared=shared):
-            own, squares, seen = shared.value.copy(), np.zeros((FEATURES, CLASSES), np.float32), 0
+            before, frequencies = shared.value
+            own, squares = before.copy(), np.zeros_like(before)
             for _, token, kind, begins in _token_blocks(batches, 0):
-                rows = features(token, begins)
-                for a in range(0, len(token), _BATCH):
-                    improve(own, squares, rows[a : a + _BATCH], kind[a : a + _BATCH])
-                seen += len(token)
-            if seen:
-                change = ((own - shared.value) * np.float32(seen)).reshape(parts, -1)
-                columns = [pa.array(range(parts)), pa.array([seen] * parts), pa.array([x.tobytes() for x in change], pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, ["part", "seen", "change"])
+                found = contexts(token, begins)
+                for a in range(0, len(token), step):
+                    improve(own, squares, frequencies, [c[a : a + step] for c in found], kind[a : a + step])
+            weight = squares.sum(axis=1)
+            for part, place in enumerate(np.array_split(np.arange(size), parts)):
+                place = place[weight[place] > 0]
+                if len(place):
+                    yield pack(part, place, weight[place], own[place] - before[place])
 
         def add(batches):
-            total: dict[int, list] = {}
+            total: dict[int, tuple] = {}
             for batch in batches:
-                for part, seen, change in zip(*(c.to_pylist() for c in batch.columns)):
-                    old = total.setdefault(part, [0, 0.0])
-                    old[0] += seen
-                    old[1] = old[1] + np.frombuffer(change, np.float32).astype(np.float64)
-            if total:
-                columns = [pa.array(list(total)), pa.array([x[0] for x in total.values()]), pa.array([x[1].astype(np.float32).tobytes() for x in total.values()], pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, ["part", "seen", "change"])
-
-        schema = "part long, seen long, change binary"
+                for part, *raw in zip(*(c.to_pylist() for c in batch.columns)):
+                    place, weight, change = (np.frombuffer(x, t) for x, t in zip(raw, (np.int32, np.float32, np.float16)))
+                    first = size // parts * part
+                    weights, changes = total.setdefault(part, (np.zeros(size // parts), np.zeros((size // parts, WAYS))))
+                    weights[place - first] += weight
+                    changes[place - first] += weight[:, None] * change.reshape(-1, WAYS)
+            for part, (weights, changes) in total.items():
+                place = np.flatnonzero(weights)
+                yield pack(part, place + size // parts * part, weights[place], changes[place] / weights[place, None])
+
         share = texts.filter(F.pmod(F.xxhash64(texts.columns[0]), F.lit(rounds)) == k)
-        steps = share.mapInArrow(learn, schema).repartition(parts, "part").mapInArrow(add, schema)
-        changes = {r.part: np.frombuffer(r.change, np.float32) / r.seen for r in steps.collect()}  # as large as the model
-        if changes:
-            table = table + np.concatenate([changes[p] for p in range(parts)]).reshape(table.shape).astype(np.float32)
+        # Each task sends its changes of the whole table, so there are no more tasks than keep all cores busy.
+        steps = share.coalesce(4 * context.defaultParallelism).mapInArrow(learn, schema).repartition(parts, "part").mapInArrow(add, schema)
+        table = table.copy()
+        for r in steps.collect():  # as large as the model
+            table[np.frombuffer(r.place, np.int32)] += np.frombuffer(r.change, np.float16).reshape(-1, WAYS)
     return table
 
 
@@ -149,26 +198,23 @@ def score_documents(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", t
     rows = docs.select(F.col(doc_id).alias("doc_id"), held_out.alias("held_out"), F.col(text).alias("text"))
     known = rows.filter("not held_out").select("text")
     counts = materialize(token_counts(known))
-    by_class = {r.kind: (r.n, r.v) for r in counts.groupBy("kind").agg(F.sum("n").alias("n"), F.count("n").alias("v")).collect()}
-    total = sum(n for n, _ in by_class.values())
-    words = sum(v for _, v in by_class.values())
-    within = np.log10([sum(by_class.get(k, (0, 0))) + 1 for k in range(CLASSES)])
+    by_class = counts.groupBy("kind").agg(F.sum("n").alias("n"), F.count("n").alias("v")).toArrow()
+    seen = np.ones(CLASSES)
+    seen[np.asarray(by_class.column("kind"))] += np.asarray(by_class.column("n")) + np.asarray(by_class.column("v"))
+    total, words = (int(np.asarray(by_class.column(c)).sum()) for c in ("n", "v"))
     head = counts.select("word", "n").filter(F.col("n") > _least_count(counts)).toArrow()
-    table = train(known)
-    shared = spark.sparkContext.broadcast((table, within, np.asarray(head.column("word")).copy(), np.asarray(head.column("n")).copy()))
+    frequencies = class_frequencies(seen)
+    table = train(known, frequencies, 1 << max(10, round(np.log2(GROWTH * np.sqrt(total + 1)))))
+    shared = spark.sparkContext.broadcast((table, frequencies, np.log10(seen), np.asarray(head.column("word")).copy(), np.asarray(head.column("n")).copy()))
 
     def score(batches):
-        table, within, frequent, often = shared.value
+        table, frequencies, within, frequent, often = shared.value
         order = np.argsort(frequent)
         frequent, often = frequent[order], np.log10(often[order] + 1.0)
         for batch, token, kind, begins in _token_blocks(batches, 2):
             docs = len(begins) - 1
             owner = np.repeat(np.arange(docs), np.diff(begins))
-            chance = np.empty(len(token))
-            places = features(token, begins)
-            for a in range(0, len(token), _BATCH):
-                p = class_probabilities(table, places[a : a + _BATCH])
-                chance[a : a + _BATCH] = np.log10(p[np.arange(len(p)), kind[a : a + _BATCH]])
+            chance = log_chances(table, frequencies, contexts(token, begins), kind)
             model = np.bincount(owner, chance - within[kind], docs)
             token = token.view(np.int64)
             at = np.minimum(np.searchsorted(frequent, token), max(len(frequent) - 1, 0))

@@ -26,14 +26,15 @@ def _lower(code: int) -> int:
 
 
 def _alphabet(keep) -> np.ndarray:
-    """Byte table: 0 for separators, else the byte with A-Z in lower case."""
-    return np.array([_lower(b) if keep(b) else 0 for b in range(256)], dtype=np.uint8)
+    """Byte table: 0 for separators, else the byte with A-Z in lower case.  A zero
+    byte that is kept becomes the code of "A", which is free."""
+    return np.array([(_lower(b) or 65) if keep(b) else 0 for b in range(256)], dtype=np.uint8)
 
 
 #: Words of digits, ASCII letters and any character beyond ASCII.
 ALPHANUMERIC = _alphabet(lambda b: b >= 128 or chr(b).isalnum())
 #: Words of anything but ASCII white space.
-NON_SPACE = _alphabet(lambda b: b not in (0, 32) and not 9 <= b <= 13)
+NON_SPACE = _alphabet(lambda b: b != 32 and not 9 <= b <= 13)
 
 _powers = np.ones(1, dtype=np.uint64)
 
@@ -86,9 +87,11 @@ def _word_starts(data: np.ndarray, offsets: np.ndarray, alphabet: np.ndarray) ->
 def word_endings(data: np.ndarray, offsets: np.ndarray, alphabet: np.ndarray) -> np.ndarray:
     """The last two bytes of every word in lower case, as one number."""
     codes, starts = _word_starts(data, offsets, alphabet)
-    ends = np.flatnonzero(np.append((codes[1:] == 0), True) & (codes != 0)) if len(codes) else starts
-    if len(ends) != len(starts):  # words that touch across two texts
-        ends = np.unique(np.append(ends, starts[1:][codes[starts[1:] - 1] != 0] - 1))
+    closes = codes != 0
+    closes[:-1] &= codes[1:] == 0
+    touching = starts[1:] - 1  # words that touch across two texts
+    closes[touching] |= codes[touching] != 0
+    ends = np.flatnonzero(closes)
     before = np.where(ends > starts, codes[ends - 1], 0)
     return codes[ends].astype(np.int64) * 256 + before
 

@@ -5,6 +5,7 @@ import random
 import zlib
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 from rows import documents, odd_texts
 
@@ -16,7 +17,7 @@ def held_out():
 
 
 def test_token_scores(spark):
-    texts = odd_texts()
+    texts = [*odd_texts(), "a\0b \0 c", "A\0B"]
     rows = maxent.score_documents(documents(spark, texts), held_out()).collect()
     tokens = {k: (t or "").encode().lower().split() + [None] for k, t in enumerate(texts)}
     counts = Counter(w for k, own in tokens.items() if zlib.crc32(str(k).encode()) % 7 != 2 for w in own)
@@ -27,6 +28,31 @@ def test_token_scores(spark):
         assert math.isclose(r.base_score, sum(math.log10((counts[w] + 1) / (total + words + 1)) for w in own), rel_tol=1e-9)
 
 
+def test_chances_of_all_classes_add_up_to_one():
+    rng = np.random.default_rng(1)
+    table = rng.normal(size=(1024, maxent.WAYS)).astype(np.float32)
+    counts = rng.integers(1, 50, maxent.CLASSES).astype(float)
+    every = np.arange(maxent.CLASSES)
+    for before in (5, 6):
+        context = [np.full(len(every), before + k, np.uint64) for k in range(3)]
+        chance = 10 ** maxent.log_chances(table, maxent.class_frequencies(counts), context, every)
+        assert math.isclose(chance.sum(), 1, rel_tol=1e-4)
+    plain = 10 ** maxent.log_chances(np.zeros_like(table), maxent.class_frequencies(counts), context, every)
+    assert np.allclose(plain, counts / counts.sum(), rtol=1e-4)
+
+
+def test_context_tells_words_of_a_class_apart(spark):
+    ends = ["ka", "lo", "mi", "nu"]  # made up: words with the same end share their outer classes
+    words = [(f"cue{k}", f"w{k}{ends[k % 4]}") for k in range(16)]
+    rng = random.Random(5)
+    good = [" ".join(w for _ in range(40) for w in rng.choice(words)) for _ in range(400)]
+    wrong = [(cue, words[(k + 4) % 16][1]) for k, (cue, _) in enumerate(words)]
+    swapped = [" ".join(w for _ in range(40) for w in rng.choice(wrong)) for _ in range(40)]
+    docs = documents(spark, good + swapped)
+    rows = {r.doc_id: r.score for r in maxent.score_documents(docs, F.col("doc_id") >= 360).collect()}
+    assert min(rows[k] for k in range(360, 400)) > max(rows[k] for k in range(400, 440))
+
+
 def test_context_improves_scores_of_unseen_texts(spark):
     rng = random.Random(2)
     pairs = [(f"first{k}x{'abcdefgh'[k % 8]}", f"then{k}y{'ijklmnop'[k % 8]}") for k in range(40)]  # made up: each word calls for its partner
