@@ -2,6 +2,7 @@ import os
 import tempfile
 
 from runnel.operators import words as W
+from runnel.plans.text import word_count_by_line_content
 from runnel.sources.textfiles import format_counts, read_lines, relative_name, write_counts
 
 LINES = [(1, "human is human"), (2, "this is  it"), (3, ""), (4, "human is human"), (5, "Human human, is")]
@@ -82,3 +83,14 @@ def test_heavy_hitters_and_top(spark):
     assert hh == {"a": 30}
     top = [(r.rank, r.word, r["count"]) for r in W.top_words(counts, 2).orderBy("rank").collect()]
     assert top == [(1, "a", 30), (2, "b", 10)]
+
+
+def test_counts_by_line_move_lines_and_no_tokens(spark, tmp_path):
+    lines_df(spark).write.parquet(str(tmp_path / "text_lines.parquet"))
+    found = word_count_by_line_content(spark, str(tmp_path))
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString().split("Generate")[0]
+    assert [tuple(r) for r in found.orderBy("pos").collect()] == [
+        ("this is  it", "this", 1, 1), ("this is  it", "it", 1, 2), ("this is  it", "is", 1, 3), ("this is  it", "", 1, 4),
+        ("human is human", "is", 2, 5), ("human is human", "human", 4, 6),
+        ("Human human, is", "is", 1, 7), ("Human human, is", "human,", 1, 8), ("Human human, is", "Human", 1, 9), ("", "", 1, 10),
+    ]
