@@ -27,16 +27,18 @@ Rules
   gap session runs, and even where that repeats the next gap session's number.
 * The *rolling cap* starts a new session at the first ``t`` more than
   ``max_length`` after the current session's start.  Each start depends on
-  the previous one, so every second of a gap session that lasts longer than the
-  cap (shorter ones are one session) points to the start that would follow it,
-  and pointers are joined until they reach over the longest gap session.  That
-  takes a step for each doubling of its length; no gap session is held as a whole.
+  the previous one.  In gap sessions that last longer than the cap (shorter ones
+  are one session) the starts are followed within each day, from every second that
+  can be the first start of that day, and then from day to day; no gap session is
+  held as a whole.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -144,41 +146,52 @@ def step_and_elapsed(gs: DataFrame, t: str = "t", max_length: int = DEFAULT_MAX_
     )
 
 
-def _next_starts(seconds: DataFrame, by: Sequence[str], t: str, max_length: int) -> DataFrame:
-    """``by, t, then``: the second that starts the next session if one starts at ``t``.
-
-    Seconds and the moments at which their sessions would be full are sorted
-    together, a day at a time; the last second seen from behind is the answer.  If
-    its day has none, it is the first of the next day that has one."""
-    full = F.col(t) + F.lit(max_length)
-    moments = seconds.select(*by, F.lit(None).cast("long").alias("_from"), F.col(t).alias("_at")).unionByName(
-        seconds.select(*by, F.col(t).alias("_from"), full.alias("_at"))
-    )
-    moments = moments.withColumn("_b", F.floor(F.col("_at") / F.lit(DAY)))
-    second = F.when(F.col("_from").isNull(), F.col("_at"))
-    behind = Window.partitionBy(*by, "_b").orderBy(F.col("_at").desc(), F.col("_from").desc_nulls_last())
-    inside = moments.withColumn("_in", F.last(second, ignorenulls=True).over(behind.rowsBetween(Window.unboundedPreceding, 0)))
-    later = Window.partitionBy(*by).orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    days = moments.groupBy(*by, "_b").agg(F.min(second).alias("_first"))
-    days = days.select(*by, "_b", F.last("_first", ignorenulls=True).over(later).alias("_next"))
-    found = inside.filter(F.col("_from").isNotNull()).join(days, [*by, "_b"])
-    return found.select(*by, F.col("_from").alias(t), F.coalesce("_in", "_next").alias("then")).filter("then is not null")
-
-
-def _chained_starts(seconds: DataFrame, firsts: DataFrame, by: Sequence[str], t: str, max_length: int, longest: int) -> DataFrame:
-    """``by, _s``: all session starts that follow from ``firsts``.
-
-    Pointers to the next start are joined with themselves, so that each table of them
-    reaches twice as far; together they lead from a first start to every later one."""
-    reach = [materialize(_next_starts(seconds, by, t, max_length))]
-    for _ in range((longest // (max_length + 1)).bit_length() - 1):
-        far = reach[-1].select(*by, F.col(t).alias("then"), F.col("then").alias("_far"))
-        reach.append(materialize(reach[-1].join(far, [*by, "then"]).select(*by, t, F.col("_far").alias("then"))))
-    starts = firsts
-    for hop in reversed(reach):
-        met = starts.join(hop.withColumnRenamed(t, "_s"), [*by, "_s"], "left")
-        starts = met.select(*by, F.explode(F.array_compact(F.array("_s", "then"))).alias("_s"))
-    return starts
+def _chained_starts(days: DataFrame, by: Sequence[str], max_length: int) -> DataFrame:
+    """``by, _s``: all session starts of gap sessions given as ``by, _day, _first, _t``:
+    the sorted seconds of each day, and the first of the whole gap session.
+
+    A session that began the day before is full at most ``max_length`` into a day, so
+    few seconds can be the first start of that day.  From each of them follows the last
+    start of the day; these alone are chained over the days of a gap session."""
+
+    @F.pandas_udf("array<long>")
+    def last_starts(seconds: pd.Series, first: pd.Series) -> pd.Series:
+        found = []
+        for t, start in zip(seconds, first):
+            follow = np.searchsorted(t, t + max_length, "right")
+            near = 0 if t[0] == start else np.searchsorted(t, t[0] // DAY * DAY + max_length, "right")
+            at = np.arange(min(near + 1, len(t)))
+            while (follow[at] < len(t)).any():
+                at = np.where(follow[at] < len(t), follow[at], at)
+            found.append(t[at])
+        return pd.Series(found)
+
+    @F.pandas_udf("array<long>")
+    def first_starts(starts: pd.Series, last: pd.Series) -> pd.Series:
+        found = []
+        for t, end in zip(starts, last):
+            at = [0]
+            while (follow := np.searchsorted(t, end[at[-1]] + max_length, "right")) < len(t):
+                at.append(follow)
+            found.append(t[at])
+        return pd.Series(found)
+
+    @F.pandas_udf("array<long>")
+    def starts_from(seconds: pd.Series, first: pd.Series) -> pd.Series:
+        found = []
+        for t, start in zip(seconds, first):
+            at = [np.searchsorted(t, start)]
+            while (follow := np.searchsorted(t, t[at[-1]] + max_length, "right")) < len(t):
+                at.append(follow)
+            found.append(t[at])
+        return pd.Series(found)
+
+    ends = days.select(*by, "_t", last_starts("_t", "_first").alias("_end"))
+    pairs = F.arrays_zip(F.slice("_t", 1, F.size("_end")).alias("start"), F.col("_end").alias("end"))
+    chains = ends.groupBy(*by).agg(F.sort_array(F.flatten(F.collect_list(pairs))).alias("_p"))
+    firsts = chains.select(*by, F.explode(first_starts("_p.start", "_p.end")).alias("_s"))
+    firsts = firsts.withColumn("_day", F.floor(F.col("_s") / F.lit(DAY)))
+    return days.join(firsts, [*by, "_day"]).select(*by, F.explode(starts_from("_t", "_s")).alias("_s"))
 
 
 def rolling_session_starts(
@@ -190,36 +203,21 @@ def rolling_session_starts(
     """Add ``session_start`` under the rolling cap to :func:`gap_sessions` output.
 
     Gap sessions no longer than ``max_length`` are one session starting at
-    ``gap_start``.  In longer ones every second points to the start that would
-    follow it.  Each second is then matched to its start by an equi-join on a
-    ``max_length``-wide time bucket (a second's start lies within
-    ``[t - max_length, t]``), so no task sees more than a day of a gap session.
+    ``gap_start``.  The starts of longer ones are found from their seconds, a day at a
+    time.  Every second then takes the latest start up to it, among those of the days
+    that a session can reach, so no task sorts more than a day of a gap session at once.
     """
     by = [*keys, "gap_no"]
     tc = F.col(t)
-    spans = gs.groupBy(*by).agg((F.max(t) - F.min(t)).alias("_span"), F.min(t).alias("_s"))
-    tagged = gs.join(spans.drop("_s"), on=by)
-    short = tagged.filter(F.col("_span") <= F.lit(max_length)).withColumn(
-        "session_start", F.col("gap_start")
-    )
-    longest = spans.agg(F.max("_span")).first()[0] or 0
-    if longest <= max_length:
-        return short.drop("_span")
-    long_secs = tagged.filter(F.col("_span") > F.lit(max_length))
-    firsts = spans.filter(F.col("_span") > F.lit(max_length)).select(*by, "_s")
-    starts = _chained_starts(long_secs, firsts, by, t, max_length, longest)
-    cap = F.lit(max_length)
-    starts = starts.withColumn(
-        "_hb", F.explode(F.array(F.floor(F.col("_s") / cap), F.floor(F.col("_s") / cap) + 1))
-    )
-    matched = (
-        long_secs.withColumn("_hb", F.floor(tc / cap))
-        .join(starts, on=[*by, "_hb"])
-        .filter((F.col("_s") <= tc) & (F.col("_s") >= tc - cap))
-        .withColumn("session_start", F.col("_s"))
-        .drop("_s", "_hb")
-    )
-    return short.unionByName(matched).drop("_span")
+    day = F.floor(tc / F.lit(DAY))
+    longer = gs.filter(tc - F.col("gap_start") > F.lit(max_length)).select(*by).distinct()
+    days = gs.groupBy(*by, day.alias("_day")).agg(F.min("gap_start").alias("_first"), F.sort_array(F.collect_list(t)).alias("_t"))
+    starts = _chained_starts(materialize(days.join(longer, by, "left_semi")), by, max_length)
+    reached = F.sequence(F.floor(F.col("_s") / F.lit(DAY)), F.floor((F.col("_s") + F.lit(max_length)) / F.lit(DAY)))
+    starts = starts.select(*by, "_s", F.explode(reached).alias("_day")).groupBy(*by, "_day").agg(F.collect_list("_s").alias("_starts"))
+    latest = F.array_max(F.filter("_starts", lambda s: s <= tc))
+    found = gs.withColumn("_day", day).join(starts, [*by, "_day"], "left")
+    return found.withColumn("session_start", F.coalesce(latest, "gap_start")).drop("_day", "_starts")
 
 
 def number_sessions(

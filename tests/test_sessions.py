@@ -203,3 +203,21 @@ def test_transitions_follow_ties_and_cross_midnight(spark, tmp_path):
     spark.createDataFrame(rows[::-1], SCHEMA).write.parquet(str(tmp_path / "click_log.parquet"))
     found = clicks_jobs.page_transitions(spark, str(tmp_path)).collect()
     assert sorted(map(tuple, found)) == [(f"/{a}", f"/{a + 1}", 1, 1) for a in (1, 2, 3, 4, 5)]
+
+
+def test_long_gap_sessions_take_no_more_steps(spark, monkeypatch):
+    # clicks made up for the test: one user clicks for 20 days without a break, another for three hours around midnight
+    rng = random.Random(4)
+    seconds = {"a": sorted({rng.randrange(20 * S.DAY) for _ in range(9000)} | set(range(0, 20 * S.DAY, 1500)))}
+    seconds["b"] = list(range(S.DAY - 5400, S.DAY + 5400, 600))
+    frame = spark.createDataFrame([(u, t) for u in seconds for t in seconds[u]], "user_id string, t long")
+    steps, keep = [], S.materialize
+    monkeypatch.setattr(S, "materialize", lambda df: steps.append(df) or keep(df))
+    found = S.rolling_session_starts(S.gap_sessions(frame, ["user_id"]), ["user_id"])
+    expected = set()
+    for user in seconds:
+        start = seconds[user][0]
+        for t in seconds[user]:
+            start = t if t - start > 7200 else start
+            expected.add((user, t, start))
+    assert {(r.user_id, r.t, r.session_start) for r in found.collect()} == expected and len(steps) == 1
