@@ -44,14 +44,14 @@ def parse_event_time(text: Column) -> Column:
 def with_event_time(df: DataFrame, text_col: str, out: str = "event_time") -> DataFrame:
     """``df`` plus ``out``, the instant named by ``text_col``.
 
-    The pattern groups come out of a one-element generator, so the regex
-    runs once per row: Spark does not push filters on generated columns
-    below the generator, so a later filter on ``out`` cannot inline (and
-    repeat) the regex the way it would through a plain projection.
+    The pattern groups and then the instant each come out of a one-element
+    generator, so both are computed once per row: Spark does not push filters
+    on generated columns below the generator, so later uses of ``out`` cannot
+    inline (and repeat) the parse the way they would through a plain projection.
     """
     cols = [F.col(c) for c in df.columns]
     staged = df.select(*cols, F.inline(F.array(F.struct(_parts(F.col(text_col)).alias("_time_parts")))))
-    return staged.withColumn(out, event_time_from_parts(F.col("_time_parts"))).drop("_time_parts")
+    return staged.select(*cols, F.inline(F.array(F.struct(event_time_from_parts(F.col("_time_parts")).alias(out)))))
 
 
 def event_time_from_parts(p: Column) -> Column:

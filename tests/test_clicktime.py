@@ -57,3 +57,10 @@ def test_parse_is_independent_of_session_zone(spark):
 def test_leap_day_accepted_in_leap_year(spark, text):
     df = spark.createDataFrame([("2024-02-29T00:00:00Z",)], "s string")
     assert with_event_time(df, "s").first().event_time is not None
+
+
+def test_time_is_parsed_once_for_all_its_uses(spark):
+    parsed = with_event_time(spark.createDataFrame([("2026-03-04T08:00:00Z",)], "x string"), "x")
+    used = parsed.filter("event_time is not null").select("event_time", F.unix_seconds("event_time").alias("t"))
+    plan = used._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert plan.count("timestamp_micros") + plan.count("microstotimestamp") == 1 and used.first().t == 1772611200
