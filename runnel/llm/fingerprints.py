@@ -9,8 +9,8 @@ digest left gives it away; taken off its other two cells, it bares the next, unt
 all are empty.  Sketches have room for half of the paragraphs to differ.  If some
 cells stay full, those versions alone are tried again with a sketch twice as large.
 
-Everything is DataFrame expressions.  After a shuffle of the digests by row the cells
-of a text stay together, so subtracting and peeling move nothing.
+Sketches are subtracted and peeled where the rows are, those of many rows at a time, so
+comparing versions moves nothing.  Only fingerprints take a shuffle of the digests by row.
 
 Paragraphs end at line breaks and at spaces behind a sign, as where a sentence or
 clause ends, so that edits within a long one show.  One that is repeated counts once.  Null and empty texts have
@@ -20,8 +20,9 @@ none, and are alike to each other.  Repeated rows are each compared on their own
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,8 +32,8 @@ PARAGRAPH_END = r"\n+|(?<=[^\p{L}\p{N}\s,;:]) +"
 TABLES = 3
 #: Cells of a fingerprint, and of the smallest sketch to compare by, in each table.
 WIDTH = 8
-#: Peeling visits one table at a time, so that no digest is found twice at once.
-VISITS = 3 * TABLES
+#: About as many digests are sketched and peeled at once.
+AT_ONCE = 1 << 17
 _ROW = "_row"
 
 
@@ -75,50 +76,91 @@ def fingerprints(rows: DataFrame, versions: Sequence[str]) -> DataFrame:
     return _put(digests, [_ROW, "version", "width"]).groupBy(_ROW).agg(*texts)
 
 
-def _peeled(cells: DataFrame) -> DataFrame:
-    """The differences that come out of subtracted cells.  Rows with ``found`` have a
-    digest as ``place``; the others are cells that are still full."""
-    by = [_ROW, "version", "width", "found", "place"]
-    n, digest, check, width = F.col("n"), F.col("digest"), F.col("check"), F.col("width")
-
-    def row(found: Column, place: Column, sign: Column) -> Column:
-        return F.struct(found.alias("found"), place.alias("place"), sign.alias("n"), digest.alias("digest"), check.alias("check"))
-
-    rest = cells.withColumn("found", F.lit(False))
-    for visit in range(VISITS):
-        table = visit % TABLES
-        here = ~F.col("found") & (F.col("place") >= table * width) & (F.col("place") < (table + 1) * width)
-        alone = here & (F.abs(n) == 1) & (check == _check(digest))
-        taken = [row(F.lit(False), _cell(digest, k), -n) for k in range(TABLES) if k != table]
-        moved = F.when(alone, F.array(row(F.lit(True), digest, n), *taken)).otherwise(F.array(row(F.col("found"), F.col("place"), n)))
-        rest = _merged(rest.select(*by[:3], F.explode(moved).alias("c")).select(*by[:3], "c.*"), by)
-        rest = rest.filter((n != 0) | (digest != 0) | (check != 0))
-    return rest
-
-
-def _signed(digests: str, sign: int) -> Column:
-    return F.transform(digests, lambda d: F.struct(d.alias("digest"), F.lit(sign).alias("n")))
-
-
-def _differences(rows: DataFrame, text: str, versions: Sequence[str], digests: bool) -> DataFrame:
-    """``version, apart`` (and ``removed, added``) of each row and version that
-    differs from ``text``: how many digests only one of them has (and which)."""
-    found = [F.count_if("found").alias("apart")]
-    if digests:
-        found += [F.collect_list(F.when(F.col("found") & (F.col("n") == s), F.col("place"))).alias(c) for c, s in (("removed", 1), ("added", -1))]
-    rows = rows.select(_ROW, text, *versions)
-    done, room, left = [], 1, rows.withColumn("again", F.lit(list(versions)))
+def _mixed(digests: np.ndarray, seed: int) -> np.ndarray:
+    """Hashes of ``digests`` (the last steps of Steele, Lea and Flood's SplitMix)."""
+    x = digests + np.uint64((seed + 1) * 0x9E3779B97F4A7C15 % 2**64)
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+def _peeled(pair: np.ndarray, digests: np.ndarray, signs: np.ndarray, widths: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Subtract and peel the sketches of many pairs of versions at once.  ``pair`` tells
+    to which one each digest belongs, ``signs`` from which version it is.  Returns the
+    differences as pair, digest and sign, and the pairs with cells that stay full."""
+    begins = np.cumsum(TABLES * widths) - TABLES * widths
+    owner = np.repeat(np.arange(len(widths)), TABLES * widths)
+
+    def places(pair: np.ndarray, digests: np.ndarray) -> np.ndarray:
+        width = widths[pair]
+        return np.stack([begins[pair] + k * width + (_mixed(digests, k) % width.astype(np.uint64)).astype(np.int64) for k in range(TABLES)])
+
+    n, digest, check = np.zeros(len(owner), np.int64), np.zeros(len(owner), np.uint64), np.zeros(len(owner), np.uint64)
+    alone, found = np.zeros(len(owner), bool), []
+
+    def put(at: np.ndarray, digests: np.ndarray, signs: np.ndarray) -> None:
+        checks = _mixed(digests, TABLES)
+        for cells in at:
+            np.add.at(n, cells, signs)
+            np.bitwise_xor.at(digest, cells, digests)
+            np.bitwise_xor.at(check, cells, checks)
+
+    put(places(pair, digests), digests, signs)
+    near = np.arange(len(owner))
+    while len(near):
+        near = near[np.abs(n[near]) == 1]
+        near = np.unique(near[check[near] == _mixed(digest[near], TABLES)])
+        at = places(owner[near], digest[near])
+        # a digest that is alone in several tables is taken from the first of them
+        alone[near] = True
+        first = at[np.argmax(alone[at], axis=0), np.arange(len(near))] == near
+        alone[near] = False
+        near, at = near[first], at[:, first]
+        found.append((owner[near], digest[near], n[near]))
+        put(at, found[-1][1], -found[-1][2])
+        near = at.ravel()
+    full = np.unique(owner[(n != 0) | (digest != 0) | (check != 0)])
+    return *(np.concatenate(x) for x in zip(*found)), full
+
+
+def _compared(old: Sequence[np.ndarray], new: Sequence[np.ndarray]) -> tuple[np.ndarray, ...]:
+    """The differences of pairs of versions, as :func:`_peeled` returns them."""
+    sizes = np.array([[len(x) for x in old], [len(x) for x in new]], np.int64)
+    pair = np.concatenate([np.repeat(np.arange(len(old)), s) for s in sizes])
+    digests = np.concatenate([*old, *new]).astype(np.int64).view(np.uint64)
+    signs = np.repeat([1, -1], sizes.sum(axis=1))
+    widths = np.maximum(WIDTH, -(-sizes.sum(axis=0) // 3))
+    done = []
     while True:
-        pairs = left.repartition(_ROW).select(_ROW, text, "again", _versions(versions).alias("e")).select(_ROW, text, "again", "e.*")
-        width = F.greatest(F.lit(WIDTH), F.ceil((F.size(text) + F.size("digests")) / 3).cast("int")) * room
-        signed = pairs.filter(F.array_contains("again", F.col("version"))).select(_ROW, "version", width.alias("width"), F.explode(F.concat(_signed(text, 1), _signed("digests", -1))).alias("d"))
-        cells = _put(signed.select(_ROW, "version", "width", "d.*"), [_ROW, "version", "width"]).filter("n != 0 or digest != 0 or check != 0")
-        tried = store(_peeled(cells).groupBy(_ROW, "version").agg(F.every("found").alias("all"), *found))
-        done.append(tried.filter("all").drop("all"))
-        failed = tried.filter("not all").groupBy(_ROW).agg(F.collect_set("version").alias("again"))
-        if failed.isEmpty():
-            return reduce(DataFrame.unionByName, done)
-        left, room = rows.join(failed, _ROW), room * 2
+        *found, full = _peeled(pair, digests, signs, widths)
+        whole = ~np.isin(found[0], full)
+        done.append([x[whole] for x in found])
+        if not len(full):
+            return tuple(np.concatenate(x) for x in zip(*done))
+        again = np.isin(pair, full)
+        pair, digests, signs = pair[again], digests[again], signs[again]
+        widths = np.where(np.isin(np.arange(len(widths)), full), 2 * widths, 0)
+
+
+def _differences(text: str, version: str, digests: bool) -> Column:
+    """A struct of ``apart``, how many digests only one of two arrays has, and with
+    ``digests`` of those that ``version`` has ``removed`` and ``added``."""
+
+    def differ(old: pd.Series, new: pd.Series) -> pd.DataFrame:
+        # some rows at a time, as a few long texts can have as many digests as thousands of others
+        part = np.cumsum([len(a) + len(b) for a, b in zip(old, new)]) // AT_ONCE
+        found = []
+        for rows in np.split(np.arange(len(old)), np.flatnonzero(np.diff(part)) + 1):
+            pair, digest, sign = _compared(old.iloc[rows].tolist(), new.iloc[rows].tolist())
+            out = {"apart": np.bincount(pair, minlength=len(rows))}
+            for name, s in (("removed", 1), ("added", -1)) if digests else ():
+                order = np.argsort(pair[sign == s], kind="stable")
+                ends = np.cumsum(np.bincount(pair[sign == s], minlength=len(rows)))
+                out[name] = pd.Series(np.split(digest[sign == s][order].view(np.int64), ends[:-1]), dtype=object)
+            found.append(pd.DataFrame(out))
+        return pd.concat(found, ignore_index=True)
+
+    return F.pandas_udf(differ, "apart long" + ", removed array<long>, added array<long>" * digests)(text, version)
 
 
 def compare(docs: DataFrame, text: str, versions: Sequence[str], digests: bool = True) -> DataFrame:
@@ -129,14 +171,12 @@ def compare(docs: DataFrame, text: str, versions: Sequence[str], digests: bool =
     texts = [text, *versions]
     others = [c for c in docs.columns if c not in texts]
     rows = docs.select(F.struct(*others).alias("_kept"), *[paragraph_digests(F.col(c)).alias(c) for c in texts])
-    rows = store(rows.select("_kept", *texts, *[F.size(c).alias(f"_n_{c}") for c in texts], F.monotonically_increasing_id().alias(_ROW)))
-    changes = _differences(rows, text, versions, digests)
-    found = ["apart", "removed", "added"] if digests else ["apart"]
-    wide = changes.groupBy(_ROW).agg(*[F.first(F.when(F.col("version") == v, F.col(c)), True).alias(f"{c}_{v}") for v in versions for c in found])
-    out = rows.drop(*texts).join(fingerprints(rows, texts), _ROW, "left").join(wide, _ROW, "left")
+    rows = store(rows.withColumn(_ROW, F.monotonically_increasing_id()))
+    changes = [_differences(text, v, digests).alias(f"_d_{v}") for v in versions]
+    out = rows.select(_ROW, "_kept", *[F.size(c).alias(f"_n_{c}") for c in texts], *changes).join(fingerprints(rows, texts), _ROW, "left")
     result = [F.coalesce(f"fingerprint_{c}", F.lit("")).alias(f"fingerprint_{c}") for c in texts]
     for v in versions:
-        both, apart = F.col(f"_n_{text}") + F.col(f"_n_{v}"), F.coalesce(f"apart_{v}", F.lit(0))
+        both, apart = F.col(f"_n_{text}") + F.col(f"_n_{v}"), F.col(f"_d_{v}.apart")
         result.append(F.when(both == 0, F.lit(1.0)).otherwise((both - apart) / (both + apart)).alias(f"near_{v}"))
-        result += [F.coalesce(f"{c}_{v}", F.array().cast("array<long>")).alias(f"{c}_{v}") for c in found[1:]]
+        result += [F.col(f"_d_{v}.{c}").alias(f"{c}_{v}") for c in ("removed", "added") if digests]
     return out.select("_kept.*", *result)

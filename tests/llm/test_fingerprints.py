@@ -40,3 +40,11 @@ def test_equal_texts_have_equal_fingerprints(compared):
     pairs = [(r.fingerprint_old == r.fingerprint_new, r.near_new == 1) for r in found]
     assert all(same == near for same, near in pairs) and sum(same for same, _ in pairs) >= 5
     assert fingerprints.compare(docs.limit(0), "old", ["new"]).count() == 0
+
+
+def test_different_texts_are_compared_in_one_step(spark, monkeypatch):
+    steps, store = [], fingerprints.store
+    monkeypatch.setattr(fingerprints, "store", lambda df: steps.append(df) or store(df))
+    lines = ["\n".join(f"{side} {k}" for k in range(400)) for side in ("old", "new")]
+    row = fingerprints.compare(spark.createDataFrame([(1, *lines)], "id long, old string, new string"), "old", ["new"]).first()
+    assert (row.near_new, len(set(row.removed_new)), len(set(row.added_new)), len(steps)) == (0, 400, 400, 1)
