@@ -202,22 +202,24 @@ def rolling_session_starts(
 ) -> DataFrame:
     """Add ``session_start`` under the rolling cap to :func:`gap_sessions` output.
 
-    Gap sessions no longer than ``max_length`` are one session starting at
-    ``gap_start``.  The starts of longer ones are found from their seconds, a day at a
-    time.  Every second then takes the latest start up to it, among those of the days
+    Up to ``max_length`` after ``gap_start`` that is the start, however long the gap
+    session is.  Only later seconds are dealt anew: the starts among them are found a
+    day at a time, and each takes the latest start up to it, among those of the days
     that a session can reach, so no task sorts more than a day of a gap session at once.
     """
     by = [*keys, "gap_no"]
     tc = F.col(t)
-    day = F.floor(tc / F.lit(DAY))
-    longer = gs.filter(tc - F.col("gap_start") > F.lit(max_length)).select(*by).distinct()
-    days = gs.groupBy(*by, day.alias("_day")).agg(F.min("gap_start").alias("_first"), F.sort_array(F.collect_list(t)).alias("_t"))
-    starts = _chained_starts(materialize(days.join(longer, by, "left_semi")), by, max_length)
+    day = F.floor(tc / F.lit(DAY)).alias("_day")
+    over = tc - F.col("gap_start") > F.lit(max_length)
+    later = gs.filter(over)
+    seconds = later.select(*by, "gap_start", t).unionByName(later.select(*by, "gap_start").distinct().withColumn(t, F.col("gap_start")))
+    days = seconds.groupBy(*by, day).agg(F.min("gap_start").alias("_first"), F.sort_array(F.collect_list(t)).alias("_t"))
+    starts = _chained_starts(materialize(days), by, max_length)
     reached = F.sequence(F.floor(F.col("_s") / F.lit(DAY)), F.floor((F.col("_s") + F.lit(max_length)) / F.lit(DAY)))
     starts = starts.select(*by, "_s", F.explode(reached).alias("_day")).groupBy(*by, "_day").agg(F.collect_list("_s").alias("_starts"))
-    latest = F.array_max(F.filter("_starts", lambda s: s <= tc))
-    found = gs.withColumn("_day", day).join(starts, [*by, "_day"], "left")
-    return found.withColumn("session_start", F.coalesce(latest, "gap_start")).drop("_day", "_starts")
+    latest = F.array_max(F.filter("_starts", lambda s: s <= tc)).alias("session_start")
+    found = later.select("*", day).join(starts, [*by, "_day"]).select(*gs.columns, latest)
+    return gs.filter(~over).withColumn("session_start", F.col("gap_start")).unionByName(found)
 
 
 def number_sessions(

@@ -221,3 +221,21 @@ def test_long_gap_sessions_take_no_more_steps(spark, monkeypatch):
             start = t if t - start > 7200 else start
             expected.add((user, t, start))
     assert {(r.user_id, r.t, r.session_start) for r in found.collect()} == expected and len(steps) == 1
+
+
+def test_seconds_within_the_cap_stay_where_they_are(spark):
+    short = spark.range(0, 4000, 1, 4).select(F.col("id").cast("string").alias("user_id"), F.lit(60).cast("long").alias("t"))
+    long = spark.range(0, 2 * S.DAY, 1200, 1).select(F.lit("a").alias("user_id"), F.col("id").alias("t"))
+    seconds = short.union(long).select("*", F.lit(0).alias("gap_no"), F.when(F.col("user_id") == "a", 0).otherwise(60).cast("long").alias("gap_start"))
+    seconds = S.materialize(seconds.withColumn("part", F.spark_partition_id()))
+    plain = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in plain}
+    try:
+        for name, value in plain.items():
+            spark.conf.set(name, value)
+        found = S.rolling_session_starts(seconds, ["user_id"]).withColumn("now", F.spark_partition_id()).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(found) == 4000 + 144 and len({r.session_start for r in found if r.user_id == "a"}) == 21
+    assert all(r.part == r.now for r in found if r.t - r.gap_start <= 7200)
