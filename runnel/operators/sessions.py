@@ -50,9 +50,10 @@ DAY = 86400
 LABEL_SEPARATOR = " session_val----->"
 
 
-def second_counts(events: DataFrame, keys: Sequence[str], t: str = "t") -> DataFrame:
-    """Distinct ``(keys, t)`` with ``events``: the number of rows at that second."""
-    return events.groupBy(*keys, t).agg(F.count(F.lit(1)).alias("events"))
+def second_counts(events: DataFrame, keys: Sequence[str], t: str = "t", weight: str | None = None) -> DataFrame:
+    """Distinct ``(keys, t)`` with ``events``: the number of rows at that second, or the
+    sum of their ``weight``."""
+    return events.groupBy(*keys, t).agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("events"))
 
 
 def gap_sessions(
@@ -264,12 +265,13 @@ def sessionize(
 
 
 def session_table(
-    events: DataFrame, keys: Sequence[str], gap: int = DEFAULT_GAP, max_length: int | None = DEFAULT_MAX_LENGTH
+    events: DataFrame, keys: Sequence[str], gap: int = DEFAULT_GAP, max_length: int | None = DEFAULT_MAX_LENGTH, weight: str | None = None
 ) -> DataFrame:
     """One row per session of ``events``, which have whole epoch seconds ``t``: the keys,
     ``session_start`` and ``session_end`` as timestamps, and ``events``, how many it
-    has.  By the gap and the rolling cap, or by the gap alone if ``max_length`` is None."""
-    seconds = materialize(gap_sessions(second_counts(events, keys), keys, gap=gap))
+    has (or the sum of their ``weight``).  By the gap and the rolling cap, or by the gap
+    alone if ``max_length`` is None."""
+    seconds = materialize(gap_sessions(second_counts(events, keys, weight=weight), keys, gap=gap))
     if max_length is None:
         started = seconds.withColumn("session_start", F.col("gap_start"))
     else:

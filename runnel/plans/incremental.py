@@ -2,7 +2,8 @@
 
 Sessions: each daily batch adds a folder of its new clicks, and one of the changes
 that they make to the rolling-cap sessions of the users they touch - late clicks may
-merge, split or move sessions.  Nothing stored is rewritten.  The sessions after any
+merge, split or move sessions.  Days that wait together are taken in together, and leave
+what they would have left one by one.  Nothing stored is rewritten.  The sessions after any
 batch are the last change of each up to it, so every version stays readable.  What a
 batch writes depends on the batches before it alone, and it counts only once its day
 stands in the list of commits; a batch that was stopped, or is run again, leaves the
@@ -16,6 +17,7 @@ between writes never double-counts, and files already applied are skipped.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from runnel.operators import words as W
-from runnel.operators.sessions import session_table
+from runnel.operators.sessions import DAY, gap_sessions, session_table
 from runnel.sources.clicks import valid_clicks
 from runnel.sources.tables import materialize, scratch_path
 
@@ -53,28 +55,67 @@ def _last_changes(changes: DataFrame) -> DataFrame:
     return found.select("user_id", "session_start", "last.session_end", "last.clicks")
 
 
+def _replace_days(table: DataFrame, path: str, days: Sequence[date]) -> None:
+    """Write the rows of each of ``days`` to its folder ``batch=<day>``, in place of older ones."""
+    if len(days) == 1:
+        table.drop("batch").write.mode("overwrite").parquet(f"{path}/batch={days[0]}")
+    else:
+        writer = table.hint("rebalance", F.col("batch")).write.partitionBy("batch")
+        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
+
+
+def apply_click_batches(spark: SparkSession, clicks: DataFrame, store: str, days: Sequence[date]) -> None:
+    """Store the valid clicks (``click_id, user_id, t, day``) that arrived on each of
+    ``days`` and the sessions that each day's batch changes.
+
+    Days that wait together are taken in together.  A batch can only change sessions
+    between the same two long pauses as one of its clicks, so clicks are cut there, at
+    the pauses that are left once all have arrived.  The sessions of each stretch are
+    then found as they stood after every batch that reached it."""
+    batches = F.lit(list(days))
+    known = _before(spark, store, "clicks", max(days))
+    fresh = clicks.groupBy("click_id").agg(F.min(F.struct(F.col("day").alias("batch"), "user_id", "t")).alias("c")).select("click_id", "c.user_id", "c.t", "c.batch")
+    if known is not None:
+        known = known.filter(~F.array_contains(batches, F.col("batch")))
+        fresh = fresh.join(known.select(F.col("click_id").alias("_id"), F.col("batch").alias("_earlier")), F.expr("click_id = _id and _earlier < batch"), "left_anti")
+    _replace_days(fresh, f"{store}/clicks", days)
+    stored = spark.read.schema("click_id long, user_id string, t long, batch date").parquet(f"{store}/clicks").filter(F.array_contains(batches, F.col("batch")))
+    if known is not None:
+        stored = stored.unionByName(known.join(stored.select("user_id").distinct(), "user_id", "left_semi"))
+
+    arrived = stored.groupBy("user_id", "t", "batch").agg(F.count(F.lit(1)).alias("n"))
+    arrived = arrived.groupBy("user_id", "t").agg(F.collect_list(F.struct("batch", "n")).alias("arrived"))
+    seconds = gap_sessions(arrived, ["user_id"]).select("user_id", F.col("gap_no").alias("stretch"), "t", F.floor(F.col("t") / DAY).alias("_day"), "arrived")
+    seconds = materialize(seconds)
+    reached = seconds.select("user_id", "stretch", "t", F.explode("arrived.batch").alias("batch")).groupBy("user_id", "stretch").agg(
+        F.sort_array(F.collect_set("batch")).alias("b"), F.min("t").alias("first"), F.max("t").alias("last")
+    )
+    # each batch with the one after it, or with itself if none of ``days`` comes next
+    pairs = F.transform("b", lambda b, i: F.struct(b.alias("version"), F.when(F.array_contains(batches, F.get("b", i + 1)), F.get("b", i + 1)).otherwise(b).alias("next")))
+    pairs = F.filter(pairs, lambda p: F.array_contains(batches, p["version"]) | (p["next"] > p["version"]))
+    reached = reached.select("user_id", "stretch", pairs.alias("versions"), F.explode(F.sequence(F.floor(F.col("first") / DAY), F.floor(F.col("last") / DAY))).alias("_day"))
+    versions = seconds.join(reached, ["user_id", "stretch", "_day"]).select("user_id", "stretch", "t", "arrived", F.inline("versions"))
+    so_far = F.aggregate("arrived", F.lit(0).cast("long"), lambda n, a: n + F.when(a["batch"] <= F.col("version"), a["n"]).otherwise(0))
+    versions = versions.withColumn("n", so_far).filter("n > 0")
+
+    sessions = session_table(versions, ["user_id", "stretch", "version", "next"], weight="n")
+    state = F.struct("session_end", F.col("events").alias("clicks"))
+    sides = F.inline(F.array(
+        F.struct(F.col("version").alias("batch"), state.alias("new"), F.lit(None).alias("old")),
+        F.struct(F.when(F.col("next") > F.col("version"), F.col("next")).alias("batch"), F.lit(None).alias("new"), state.alias("old")),
+    ))
+    both = sessions.select("user_id", "session_start", sides).filter(F.array_contains(batches, F.col("batch")))
+    both = both.groupBy("batch", "user_id", "session_start").agg(F.max("new").alias("new"), F.max("old").alias("old"))
+    change = F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").when(F.col("new") != F.col("old"), "update")
+    found = both.select("batch", "user_id", "session_start", change.alias("change"), F.coalesce("new", "old").alias("s"))
+    _replace_days(found.filter("change is not null").select("batch", "user_id", "session_start", "change", "s.*"), f"{store}/changes", days)
+    spark.createDataFrame([(day,) for day in days], "day date").coalesce(1).write.mode("append").parquet(f"{store}/commits")
+
+
 def apply_click_batch(spark: SparkSession, batch: DataFrame, store: str, day: date) -> None:
     """Store the valid clicks (``click_id, user_id, t``) that arrived on ``day`` and the
     sessions that they change."""
-    known = _before(spark, store, "clicks", day)
-    fresh = batch.select("click_id", "user_id", "t").dropDuplicates(["click_id"])
-    if known is not None:
-        fresh = fresh.join(known, "click_id", "left_anti")
-    fresh.write.mode("overwrite").parquet(f"{store}/clicks/batch={day}")
-    fresh = spark.read.parquet(f"{store}/clicks/batch={day}")
-    touched = fresh.select("user_id").distinct()
-    clicks = fresh if known is None else fresh.unionByName(known.drop("batch").join(touched, "user_id", "left_semi"))
-    now = session_table(clicks, ["user_id"]).select("user_id", "session_start", F.struct("session_end", F.col("events").alias("clicks")).alias("new"))
-    changes = _before(spark, store, "changes", day)
-    if changes is None:
-        both = now.withColumn("old", F.lit(None).cast(now.schema["new"].dataType))
-    else:
-        then = _last_changes(changes.join(touched, "user_id", "left_semi"))
-        both = now.join(then.select("user_id", "session_start", F.struct("session_end", "clicks").alias("old")), ["user_id", "session_start"], "full")
-    change = F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").when(F.col("new") != F.col("old"), "update")
-    found = both.select("user_id", "session_start", change.alias("change"), F.coalesce("new", "old").alias("s"))
-    found.filter("change is not null").select("user_id", "session_start", "change", "s.*").write.mode("overwrite").parquet(f"{store}/changes/batch={day}")
-    spark.createDataFrame([(day,)], "day date").coalesce(1).write.mode("append").parquet(f"{store}/commits")
+    apply_click_batches(spark, batch.select("click_id", "user_id", "t", F.lit(day).alias("day")), store, [day])
 
 
 def session_changes(spark: SparkSession, store: str) -> DataFrame | None:
@@ -93,12 +134,12 @@ def sessions_after(spark: SparkSession, store: str, day: date | None = None) ->
 
 
 def run_sessions_incremental(spark: SparkSession, click_log_path: str, store: str) -> None:
-    """Apply the click log to ``store`` in daily batches (UTC date of ingest_time, in
-    order)."""
+    """Apply the click log to ``store`` in daily batches (UTC date of ingest_time)."""
     clicks = valid_clicks(spark.read.parquet(click_log_path)).select("click_id", "user_id", "t", _utc_day("ingest_time").alias("day"))
     clicks = materialize(clicks)
-    for r in clicks.select("day").distinct().orderBy("day").collect():
-        apply_click_batch(spark, clicks.filter(F.col("day") == F.lit(r.day)), store, r.day)
+    days = [r.day for r in clicks.select("day").distinct().orderBy("day").collect()]
+    if days:
+        apply_click_batches(spark, clicks, store, days)
 
 
 def _session_store(spark: SparkSession, base: str) -> str:

@@ -71,3 +71,13 @@ def test_changes_and_versions_survive_stops_and_reruns(spark, tmp_path, monkeypa
         before = after
     found = {(r.batch, r.user_id, seconds(r.session_start), r.change, seconds(r.session_end), r.clicks) for r in I.session_changes(spark, store).collect()}
     assert found == expected and {x[3] for x in found} == {"insert", "update", "delete"}
+
+
+def test_days_taken_in_together_leave_the_same_changes(spark, tmp_path):
+    clicks, by_day = batches(spark)
+    for day in DAYS:
+        I.apply_click_batch(spark, by_day[day], str(tmp_path / "each"), day)
+    I.apply_click_batch(spark, by_day[DAYS[0]], str(tmp_path / "joint"), DAYS[0])
+    later = by_day[DAYS[1]].unionByName(by_day[DAYS[2]]).unionByName(by_day[DAYS[3]])
+    I.apply_click_batches(spark, later, str(tmp_path / "joint"), DAYS[1:])
+    assert changes(spark, str(tmp_path / "joint")) == changes(spark, str(tmp_path / "each"))
