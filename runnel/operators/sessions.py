@@ -47,13 +47,25 @@ from runnel.sources.tables import materialize
 DEFAULT_GAP = 1800
 DEFAULT_MAX_LENGTH = 7200
 DAY = 86400
+ROWS_A_TASK = 200_000
 LABEL_SEPARATOR = " session_val----->"
 
 
-def second_counts(events: DataFrame, keys: Sequence[str], t: str = "t", weight: str | None = None) -> DataFrame:
+def tasks_for(events: DataFrame) -> int:
+    """How many tasks share work on the rows of ``events``, which are stored: the more
+    rows, the more tasks, so that none needs more memory."""
+    return 1 + events.count() // ROWS_A_TASK
+
+
+def second_counts(events: DataFrame, keys: Sequence[str], t: str = "t", weight: str | None = None, tasks: int | None = None) -> DataFrame:
     """Distinct ``(keys, t)`` with ``events``: the number of rows at that second, or the
-    sum of their ``weight``."""
-    return events.groupBy(*keys, t).agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("events"))
+    sum of their ``weight``.  With ``tasks`` (see :func:`tasks_for`) the rows are dealt to
+    so many parts by key and day, as :func:`gap_sessions` needs them."""
+    count = (F.sum(weight) if weight else F.count(F.lit(1))).alias("events")
+    if not tasks:
+        return events.groupBy(*keys, t).agg(count)
+    day = F.floor(F.col(t) / F.lit(DAY))
+    return events.repartition(tasks, *keys, day).groupBy(*keys, t, day.alias("_day")).agg(count).drop("_day")
 
 
 def gap_sessions(
@@ -81,12 +93,9 @@ def gap_sessions(
     s = s.withColumn("_rb", F.sum("_brk_in").over(run_b))
     s = s.withColumn("_lb", F.max(F.when(F.col("_brk_in") == 1, tc)).over(run_b))
 
-    summary = s.groupBy(*keys, "_b").agg(
-        F.min(t).alias("_first"),
-        F.max(t).alias("_last"),
-        F.sum("_brk_in").alias("_nb"),
-        F.max(F.when(F.col("_brk_in") == 1, tc)).alias("_last_brk"),
-    )
+    # the last second of a bucket has seen all of it
+    summary = s.withColumn("_first", F.first(t).over(run_b)).withColumn("_next_in", F.lead(t).over(wb)).filter("_next_in is null")
+    summary = summary.select(*keys, "_b", "_first", tc.alias("_last"), F.col("_rb").alias("_nb"), F.col("_lb").alias("_last_brk"))
     ws = Window.partitionBy(*keys).orderBy("_b")
     earlier = ws.rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.withColumn("_prev_last", F.lag("_last").over(ws))
@@ -253,7 +262,7 @@ def sessionize(
     read twice, so callers materialize what is costly to compute.
     """
     rows = df.withColumn("_key", F.struct(*keys)).withColumn("_t", F.col(t))
-    seconds = second_counts(rows.filter("_t is not null"), ["_key"], "_t")
+    seconds = second_counts(rows.filter("_t is not null"), ["_key"], "_t", tasks=tasks_for(rows))
     gs = gap_sessions(seconds, ["_key"], "_t", gap)
     if max_length is None:
         found = gs.select("_key", "_t", (F.col("gap_no") + 1).cast("int").alias("session_no"), F.col("gap_start").alias("session_start"))
@@ -265,13 +274,13 @@ def sessionize(
 
 
 def session_table(
-    events: DataFrame, keys: Sequence[str], gap: int = DEFAULT_GAP, max_length: int | None = DEFAULT_MAX_LENGTH, weight: str | None = None
+    events: DataFrame, keys: Sequence[str], gap: int = DEFAULT_GAP, max_length: int | None = DEFAULT_MAX_LENGTH, weight: str | None = None, tasks: int | None = None
 ) -> DataFrame:
     """One row per session of ``events``, which have whole epoch seconds ``t``: the keys,
     ``session_start`` and ``session_end`` as timestamps, and ``events``, how many it
     has (or the sum of their ``weight``).  By the gap and the rolling cap, or by the gap
-    alone if ``max_length`` is None."""
-    seconds = materialize(gap_sessions(second_counts(events, keys, weight=weight), keys, gap=gap))
+    alone if ``max_length`` is None.  ``tasks`` is as in :func:`second_counts`."""
+    seconds = materialize(gap_sessions(second_counts(events, keys, weight=weight, tasks=tasks), keys, gap=gap))
     if max_length is None:
         started = seconds.withColumn("session_start", F.col("gap_start"))
     else:

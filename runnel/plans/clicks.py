@@ -48,7 +48,7 @@ def build_model(
     batch of an incremental store) can skip the intermediate checkpoints."""
     keep = materialize if checkpoint_steps else (lambda df: df)
     clicks = keep(clicks)
-    secs = S.second_counts(clicks, USER, "t")
+    secs = S.second_counts(clicks, USER, "t", tasks=S.tasks_for(clicks) if checkpoint_steps else None)
     gs = keep(S.step_and_elapsed(S.gap_sessions(secs, USER, "t", gap), "t", max_length))
     rolled = sessions = None
     if rolling:

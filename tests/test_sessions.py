@@ -239,3 +239,19 @@ def test_seconds_within_the_cap_stay_where_they_are(spark):
             spark.conf.set(name, value)
     assert len(found) == 4000 + 144 and len({r.session_start for r in found if r.user_id == "a"}) == 21
     assert all(r.part == r.now for r in found if r.t - r.gap_start <= 7200)
+
+
+def test_more_clicks_are_shared_among_more_tasks(spark, monkeypatch):
+    rows = [stamp(25 * i + k, f"U{k}") for k in range(20) for i in range(70)]
+    clicks = clicks_from(spark, rows)
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    try:
+        spark.conf.set(name, "-1")
+        few = build_model(clicks, rolling=False).seconds.collect()
+        monkeypatch.setattr(S, "ROWS_A_TASK", 50)
+        many = build_model(clicks, rolling=False).seconds.withColumn("part", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set(name, before)
+    assert {r[:-1] for r in many} == {tuple(r) for r in few} and len(many) == len(rows)
+    assert len({r.part for r in many}) > int(spark.conf.get("spark.sql.shuffle.partitions"))
