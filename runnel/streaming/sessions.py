@@ -126,7 +126,8 @@ def run_until_end(stream: DataFrame, store_path: str, checkpoint_path: str, gap:
         closed = [r.batch for r in kept.filter("click_id is null").select("batch").distinct().orderBy("batch").collect()]
         if batch_id in closed:
             log = kept.filter("click_id is not null").filter(F.col("batch") > ([-1, *closed][-2]))
-            S.session_table(log.dropDuplicates(["click_id"]), ["user_id"], gap, max_length).write.mode("overwrite").parquet(f"{store_path}/sessions/log={batch_id}")
+            found = S.session_table(log.dropDuplicates(["click_id"]), ["user_id"], gap, max_length, tasks=S.tasks_for(log))
+            found.write.mode("overwrite").parquet(f"{store_path}/sessions/log={batch_id}")
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint_path).trigger(availableNow=True)
     writer.foreachBatch(take).start().awaitTermination()
