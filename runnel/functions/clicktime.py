@@ -55,27 +55,20 @@ def with_event_time(df: DataFrame, text_col: str, out: str = "event_time") -> Da
 
 
 def event_time_from_parts(p: Column) -> Column:
-    """The instant named by the eight groups of :data:`CLICK_TIME_PATTERN`."""
-    year, month, day, hour, minute = (p[i].try_cast("int") for i in range(5))
-    sec_txt, frac_txt, zone = p[5], p[6], p[7]
-    second = F.when(sec_txt == "", F.lit(0)).otherwise(sec_txt.try_cast("int"))
-    micros = F.when(frac_txt == "", F.lit(0)).otherwise(
-        F.rpad(F.substring(frac_txt, 1, 6), 6, "0").try_cast("int")
+    """The instant named by the eight groups of :data:`CLICK_TIME_PATTERN`.
+
+    Only the date needs a calendar; the rest is counted in whole numbers."""
+    days = F.unix_date(F.concat_ws("-", p[0], p[1], p[2]).try_cast("date")).cast("long")
+    hour, minute = (p[i].try_cast("int") for i in (3, 4))
+    second = F.when(p[5] == "", 0).otherwise(p[5].try_cast("int"))
+    micros = F.when(p[6] == "", 0).otherwise(F.rpad(F.substring(p[6], 1, 6), 6, "0").try_cast("int"))
+    zone = p[7]
+    zone_minutes = F.when(F.length(zone) < 2, 0).otherwise(
+        F.when(zone.startswith("-"), -1).otherwise(1) * (F.substring(zone, 2, 2).try_cast("int") * 60 + F.substring(zone, 5, 2).try_cast("int"))
     )
-    total_micros = second.cast("long") * F.lit(1000000) + micros
-    secs = (total_micros.cast("decimal(16,6)") / F.lit(1000000)).cast("decimal(8,6)")
-    in_range = (hour <= 23) & (minute <= 59) & (second <= 59)
-    utc_wall = F.try_make_timestamp(year, month, day, hour, minute, secs, F.lit("UTC"))
-    no_zone = (zone == "") | (zone == "Z")
-    sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    zone_hours = F.substring(zone, 2, 2).try_cast("int")
-    zone_mins = F.substring(zone, 5, 2).try_cast("int")
-    zone_minutes = F.when(no_zone, F.lit(0)).otherwise(sign * (zone_hours * 60 + zone_mins))
-    zone_ok = no_zone | (zone_mins <= 59)
-    instant = F.timestamp_micros(
-        F.unix_micros(utc_wall) - zone_minutes.cast("long") * F.lit(60_000_000)
-    )
-    return F.when(in_range & zone_ok & utc_wall.isNotNull(), instant)
+    zone_ok = (F.length(zone) < 2) | (F.substring(zone, 5, 2) <= "59")
+    seconds = ((days * 24 + hour) * 60 + minute - zone_minutes) * 60 + second
+    return F.when((hour <= 23) & (minute <= 59) & (second <= 59) & zone_ok, F.timestamp_micros(seconds * 1_000_000 + micros))
 
 
 def whole_seconds(ts: Column) -> Column:

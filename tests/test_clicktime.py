@@ -30,6 +30,10 @@ CASES = [
     ("", None),
     (None, None),
     ("26-03-01T10:00:00Z", None),
+    ("1900-01-01T00:30:00.5-00:45", dt.datetime(1900, 1, 1, 1, 15, 0, 500000, tzinfo=UTC)),
+    ("1969-12-31T23:59:59.999999Z", dt.datetime(1969, 12, 31, 23, 59, 59, 999999, tzinfo=UTC)),
+    ("2026-03-00T10:00:00Z", None),
+    ("2026|03|01|10|00|00||Z", None),
 ]
 
 
