@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from runnel.operators import words as W
-from runnel.operators.sessions import DAY, gap_sessions, session_table
+from runnel.operators.sessions import DAY, gap_sessions, session_table, tasks_for
 from runnel.sources.clicks import valid_clicks
 from runnel.sources.tables import materialize, scratch_path
 
@@ -83,9 +83,11 @@ def apply_click_batches(spark: SparkSession, clicks: DataFrame, store: str, days
     if known is not None:
         stored = stored.unionByName(known.join(stored.select("user_id").distinct(), "user_id", "left_semi"))
 
-    arrived = stored.groupBy("user_id", "t", "batch").agg(F.count(F.lit(1)).alias("n"))
-    arrived = arrived.groupBy("user_id", "t").agg(F.collect_list(F.struct("batch", "n")).alias("arrived"))
-    seconds = gap_sessions(arrived, ["user_id"]).select("user_id", F.col("gap_no").alias("stretch"), "t", F.floor(F.col("t") / DAY).alias("_day"), "arrived")
+    # dealt once by user and day, which serves both counts and the gaps
+    day = F.floor(F.col("t") / F.lit(DAY))
+    arrived = stored.repartition(tasks_for(stored), "user_id", day).groupBy("user_id", day.alias("_day"), "t", "batch").agg(F.count(F.lit(1)).alias("n"))
+    arrived = arrived.groupBy("user_id", "_day", "t").agg(F.collect_list(F.struct("batch", "n")).alias("arrived"))
+    seconds = gap_sessions(arrived.drop("_day"), ["user_id"]).select("user_id", F.col("gap_no").alias("stretch"), "t", F.floor(F.col("t") / DAY).alias("_day"), "arrived")
     seconds = materialize(seconds)
     reached = seconds.select("user_id", "stretch", "t", F.explode("arrived.batch").alias("batch")).groupBy("user_id", "stretch").agg(
         F.sort_array(F.collect_set("batch")).alias("b"), F.min("t").alias("first"), F.max("t").alias("last")
@@ -96,9 +98,9 @@ def apply_click_batches(spark: SparkSession, clicks: DataFrame, store: str, days
     reached = reached.select("user_id", "stretch", pairs.alias("versions"), F.explode(F.sequence(F.floor(F.col("first") / DAY), F.floor(F.col("last") / DAY))).alias("_day"))
     versions = seconds.join(reached, ["user_id", "stretch", "_day"]).select("user_id", "stretch", "t", "arrived", F.inline("versions"))
     so_far = F.aggregate("arrived", F.lit(0).cast("long"), lambda n, a: n + F.when(a["batch"] <= F.col("version"), a["n"]).otherwise(0))
-    versions = versions.withColumn("n", so_far).filter("n > 0")
+    versions = materialize(versions.select("user_id", "stretch", "version", "next", "t", so_far.alias("n")).filter("n > 0"))
 
-    sessions = session_table(versions, ["user_id", "stretch", "version", "next"], weight="n")
+    sessions = session_table(versions, ["user_id", "stretch", "version", "next"], weight="n", tasks=tasks_for(versions))
     state = F.struct("session_end", F.col("events").alias("clicks"))
     sides = F.inline(F.array(
         F.struct(F.col("version").alias("batch"), state.alias("new"), F.lit(None).alias("old")),
