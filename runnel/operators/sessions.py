@@ -8,7 +8,8 @@ keep every task bounded however the keys are skewed:
 1. Events are first reduced to *distinct seconds* per key
    (:func:`second_counts`).  Session rules only look at whole-second times,
    and ties share a session, so the distinct seconds carry all the
-   information; the reduction runs as a partial (map-side) aggregate.
+   information; the reduction runs within a key's day, or as a partial (map-side)
+   aggregate where the number of rows is not known.
 2. Ordered window work on the distinct seconds is partitioned by
    ``(keys, day bucket)``, so one window partition holds at most 86,400 rows.
    What crosses a bucket edge (previous time, breaks so far, the current gap

@@ -66,7 +66,9 @@ def load_model(
     """The click model of ``<base>/click_log.parquet``.  Only the columns the
     sessions need (plus ``extra``) are kept, so the materialized clicks stay
     narrow even though pages can be kilobytes long."""
-    clicks = valid_clicks(read_table(spark, base, "click_log")).select(*CLICK_COLUMNS, *extra)
+    raw = read_table(spark, base, "click_log")
+    # dealt before copies are dropped: wide rows are not sorted twice, nor many by one task
+    clicks = valid_clicks(raw.repartition(S.tasks_for(raw), "click_id")).select(*CLICK_COLUMNS, *extra)
     return build_model(clicks, rolling=rolling)
 
 

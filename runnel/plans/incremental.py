@@ -137,7 +137,8 @@ def sessions_after(spark: SparkSession, store: str, day: date | None = None) ->
 
 def run_sessions_incremental(spark: SparkSession, click_log_path: str, store: str) -> None:
     """Apply the click log to ``store`` in daily batches (UTC date of ingest_time)."""
-    clicks = valid_clicks(spark.read.parquet(click_log_path)).select("click_id", "user_id", "t", _utc_day("ingest_time").alias("day"))
+    raw = spark.read.parquet(click_log_path)
+    clicks = valid_clicks(raw.repartition(tasks_for(raw), "click_id")).select("click_id", "user_id", "t", _utc_day("ingest_time").alias("day"))
     clicks = materialize(clicks)
     days = [r.day for r in clicks.select("day").distinct().orderBy("day").collect()]
     if days:

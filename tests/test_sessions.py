@@ -255,3 +255,12 @@ def test_more_clicks_are_shared_among_more_tasks(spark, monkeypatch):
         spark.conf.set(name, before)
     assert {r[:-1] for r in many} == {tuple(r) for r in few} and len(many) == len(rows)
     assert len({r.part for r in many}) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_copies_are_dropped_by_more_tasks_as_the_log_grows(spark, monkeypatch, tmp_path):
+    rows = [(k % 600, f"U{k % 7}", "2026-03-01T10:00:00Z", "/p", None, None) for k in range(1200)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(str(tmp_path / "click_log.parquet"))
+    monkeypatch.setattr(S, "ROWS_A_TASK", 50)
+    found = clicks_jobs.load_model(spark, str(tmp_path), rolling=False).clicks.select("click_id", F.spark_partition_id().alias("part")).collect()
+    assert sorted(r.click_id for r in found) == list(range(600))
+    assert len({r.part for r in found}) > int(spark.conf.get("spark.sql.shuffle.partitions"))
