@@ -34,6 +34,8 @@ from runnel.sources.clicks import STATUS_OK, valid_clicks, with_parsed_time
 DELAY = "1 hour"
 #: How far files can land out of the order in which their clicks arrived.
 ARRIVAL_SLACK = "1 hour"
+#: Users whose sessions :func:`gap_session_stream` closes together make one group.
+USER_GROUPS = 1024
 
 
 def _timed_clicks(raw: DataFrame) -> DataFrame:
@@ -74,32 +76,45 @@ def gap_session_stream(raw: DataFrame, gap: int = S.DEFAULT_GAP, delay: str = DE
     session."""
     wait = gap + _seconds(delay)
 
-    def close(key, batches, state):
-        seconds, clicks = (np.array(x, np.int64) for x in (state.get if state.exists else ([], [])))
-        new = [batch["t"].to_numpy(np.int64) for batch in batches]
-        seconds, place = np.unique(np.concatenate([seconds, *new]), return_inverse=True)
-        clicks = np.bincount(place, np.concatenate([clicks, *(np.ones(len(x), np.int64) for x in new)])).astype(np.int64)
-        ends = np.flatnonzero(np.diff(seconds, append=np.iinfo(np.int64).max) > gap)
-        over = ends[seconds[ends] + wait < state.getCurrentWatermarkMs() // 1000]
-        done = int(over[-1]) + 1 if len(over) else 0
-        if done < len(seconds):
-            state.update((seconds[done:].tolist(), clicks[done:].tolist()))
-            state.setTimeoutTimestamp(int(seconds[ends[len(over)]] + wait + 1) * 1000)
+    def close(_, batches, state):
+        users, counts, seconds, clicks = state.get if state.exists else ([], [], [], [])
+        new = list(batches)
+        users = np.concatenate([np.repeat(np.array(users, object), counts), *(x["user_id"] for x in new)])
+        seconds = np.concatenate([np.array(seconds, np.int64), *(x["t"] for x in new)])
+        clicks = np.concatenate([np.array(clicks, np.int64), np.ones(len(seconds) - len(clicks), np.int64)])
+        place, names = pd.factorize(users)
+        order = np.lexsort((seconds, place))
+        place, seconds, clicks = place[order], seconds[order], clicks[order]
+        same_user = np.diff(place, prepend=-1) == 0
+        step = np.diff(seconds, prepend=0)
+        distinct = np.flatnonzero(~same_user | (step > 0))
+        starts = np.flatnonzero((~same_user | (step > gap))[distinct])
+        place, seconds, clicks = place[distinct], seconds[distinct], np.add.reduceat(clicks, distinct)
+        last = seconds[np.append(starts[1:], len(seconds)) - 1]
+        over = last + wait < state.getCurrentWatermarkMs() // 1000
+        kept = np.repeat(~over, np.diff(starts, append=len(seconds)))
+        if kept.any():
+            open_users, counts = np.unique(place[kept], return_counts=True)
+            state.update((names[open_users].tolist(), counts.tolist(), seconds[kept].tolist(), clicks[kept].tolist()))
+            state.setTimeoutTimestamp(int(last[~over].min() + wait + 1) * 1000)
         elif state.exists:
             state.remove()
-        rows, first = [], 0
-        for end in over + 1:
-            rows.append((key[0], seconds[first], seconds[end - 1], clicks[first:end].sum()))
-            first = end
-        yield pd.DataFrame(rows, columns=["user_id", "first", "last", "clicks"])
+        found = {"user_id": names[place[starts]], "first": seconds[starts], "last": last, "clicks": np.add.reduceat(clicks, starts)}
+        yield pd.DataFrame(found)[over]
 
     # Spark drops rows whose own arrival lies behind the clock, but none whose arrival is null:
     # sessions are timed by the clock and get every click
     clock = {"spark.watermarkDelayMs": 1000 * _seconds(ARRIVAL_SLACK)}
     clicks = _timed_clicks(raw).filter(~_is_late(delay)).withWatermark("ingest_time", ARRIVAL_SLACK)
-    clicks = clicks.select("user_id", "t", F.lit(None).cast("timestamp").alias("clock", metadata=clock))
-    sessions = clicks.groupBy("user_id").applyInPandasWithState(
-        close, "user_id string, first long, last long, clicks long", "seconds array<long>, clicks array<long>", "append", "EventTimeTimeout"
+    # a call for each user would cost far more than its few clicks
+    group = F.pmod(F.xxhash64("user_id"), F.lit(USER_GROUPS)).alias("group")
+    clicks = clicks.select(group, "user_id", "t", F.lit(None).cast("timestamp").alias("clock", metadata=clock))
+    sessions = clicks.groupBy("group").applyInPandasWithState(
+        close,
+        "user_id string, first long, last long, clicks long",
+        "users array<string>, counts array<long>, seconds array<long>, clicks array<long>",
+        "append",
+        "EventTimeTimeout",
     )
     return sessions.select(
         "user_id",

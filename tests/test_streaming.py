@@ -99,3 +99,20 @@ def test_sessions_outlast_a_click_dated_ahead(spark, tmp_path):
     found = spark.read.parquet(str(tmp_path / "out")).select("user_id", F.unix_seconds("session_end") - F.unix_seconds("session_start"), "clicks")
     assert sorted(map(tuple, found.collect())) == [("a", 0, 1), ("b", 0, 1), ("b", 60, 2)]
     assert [r.click_id for r in spark.read.parquet(str(tmp_path / "late")).collect()] == [4]
+
+
+def test_many_users_share_few_states(spark, tmp_path, monkeypatch):
+    # clicks made up for the test: each user has a session of three clicks, two of them in the same second, and one of a single click
+    monkeypatch.setattr(SS, "USER_GROUPS", 2)
+    schema = "click_id long, user_id string, click_time string, page string, device string, ingest_time timestamp"
+    times, end = ["10:00:00", "10:30:00", "10:30:00.5", "11:00:01"], dt.datetime(2027, 1, 1)
+    rows = [(4 * u + k, f"u{u}", f"2026-03-01T{t}Z", "/", "web", dt.datetime(2026, 3, 1, 11)) for k, t in enumerate(times) for u in range(20)]
+    states = []
+    for landed in (rows[:50], rows[50:], [(-1, "last", "2027-01-01T00:00:00Z", "/", "web", end)]):
+        spark.createDataFrame(landed, schema).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+        stream = SS.gap_session_stream(spark.readStream.schema(schema).parquet(str(tmp_path / "in")))
+        query = SS.run_available(stream, str(tmp_path / "out"), str(tmp_path / "state"))
+        states += [o.numRowsTotal for p in query.recentProgress for o in p.stateOperators if o.operatorName == "applyInPandasWithState"]
+    found = spark.read.parquet(str(tmp_path / "out")).select("user_id", F.date_format("session_start", "HH:mm:ss"), F.date_format("session_end", "HH:mm:ss"), "clicks")
+    expected = [(f"u{u}", *s) for u in range(20) for s in (("10:00:00", "10:30:00", 3), ("11:00:01", "11:00:01", 1))]
+    assert sorted(map(tuple, found.collect())) == sorted(expected) and max(states) == 2
