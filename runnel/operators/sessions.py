@@ -210,6 +210,7 @@ def rolling_session_starts(
     keys: Sequence[str],
     t: str = "t",
     max_length: int = DEFAULT_MAX_LENGTH,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add ``session_start`` under the rolling cap to :func:`gap_sessions` output.
 
@@ -217,6 +218,7 @@ def rolling_session_starts(
     session is.  Only later seconds are dealt anew: the starts among them are found a
     day at a time, and each takes the latest start up to it, among those of the days
     that a session can reach, so no task sorts more than a day of a gap session at once.
+    With ``tasks`` (see :func:`tasks_for`) seconds meet their starts in so many parts.
     """
     by = [*keys, "gap_no"]
     tc = F.col(t)
@@ -227,7 +229,10 @@ def rolling_session_starts(
     days = seconds.groupBy(*by, day).agg(F.min("gap_start").alias("_first"), F.sort_array(F.collect_list(t)).alias("_t"))
     starts = _chained_starts(materialize(days), by, max_length)
     reached = F.sequence(F.floor(F.col("_s") / F.lit(DAY)), F.floor((F.col("_s") + F.lit(max_length)) / F.lit(DAY)))
-    starts = starts.select(*by, "_s", F.explode(reached).alias("_day")).groupBy(*by, "_day").agg(F.collect_list("_s").alias("_starts"))
+    starts = starts.select(*by, "_s", F.explode(reached).alias("_day"))
+    if tasks:
+        starts = starts.repartition(tasks, *by, "_day")
+    starts = starts.groupBy(*by, "_day").agg(F.collect_list("_s").alias("_starts"))
     latest = F.array_max(F.filter("_starts", lambda s: s <= tc)).alias("session_start")
     found = later.select("*", day).join(starts, [*by, "_day"]).select(*gs.columns, latest)
     return gs.filter(~over).withColumn("session_start", F.col("gap_start")).unionByName(found)
@@ -263,12 +268,13 @@ def sessionize(
     read twice, so callers materialize what is costly to compute.
     """
     rows = df.withColumn("_key", F.struct(*keys)).withColumn("_t", F.col(t))
-    seconds = second_counts(rows.filter("_t is not null"), ["_key"], "_t", tasks=tasks_for(rows))
+    tasks = tasks_for(rows)
+    seconds = second_counts(rows.filter("_t is not null"), ["_key"], "_t", tasks=tasks)
     gs = gap_sessions(seconds, ["_key"], "_t", gap)
     if max_length is None:
         found = gs.select("_key", "_t", (F.col("gap_no") + 1).cast("int").alias("session_no"), F.col("gap_start").alias("session_start"))
     else:
-        rolled = materialize(rolling_session_starts(materialize(gs), ["_key"], "_t", max_length))
+        rolled = materialize(rolling_session_starts(materialize(gs), ["_key"], "_t", max_length, tasks))
         numbers = number_sessions(rolled, ["_key"], "_t").select("_key", "session_start", "session_no")
         found = rolled.select("_key", "_t", "session_start").join(numbers, ["_key", "session_start"])
     return rows.join(found, ["_key", "_t"], "left").select(*df.columns, "session_no", "session_start")
@@ -285,7 +291,7 @@ def session_table(
     if max_length is None:
         started = seconds.withColumn("session_start", F.col("gap_start"))
     else:
-        started = rolling_session_starts(seconds, keys, max_length=max_length)
+        started = rolling_session_starts(seconds, keys, max_length=max_length, tasks=tasks)
     found = started.groupBy(*keys, "session_start").agg(F.max("t").alias("session_end"), F.sum("events").alias("events"))
     return found.withColumns({c: F.timestamp_seconds(c) for c in ("session_start", "session_end")})
 

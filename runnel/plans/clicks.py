@@ -48,11 +48,12 @@ def build_model(
     batch of an incremental store) can skip the intermediate checkpoints."""
     keep = materialize if checkpoint_steps else (lambda df: df)
     clicks = keep(clicks)
-    secs = S.second_counts(clicks, USER, "t", tasks=S.tasks_for(clicks) if checkpoint_steps else None)
+    tasks = S.tasks_for(clicks) if checkpoint_steps else None
+    secs = S.second_counts(clicks, USER, "t", tasks=tasks)
     gs = keep(S.step_and_elapsed(S.gap_sessions(secs, USER, "t", gap), "t", max_length))
     rolled = sessions = None
     if rolling:
-        rolled = keep(S.rolling_session_starts(gs, USER, "t", max_length))
+        rolled = keep(S.rolling_session_starts(gs, USER, "t", max_length, tasks))
         sessions = S.number_sessions(rolled, USER, "t", "events")
     return ClickModel(clicks, gs, rolled, sessions)
 

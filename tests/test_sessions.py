@@ -264,3 +264,18 @@ def test_copies_are_dropped_by_more_tasks_as_the_log_grows(spark, monkeypatch, t
     found = clicks_jobs.load_model(spark, str(tmp_path), rolling=False).clicks.select("click_id", F.spark_partition_id().alias("part")).collect()
     assert sorted(r.click_id for r in found) == list(range(600))
     assert len({r.part for r in found}) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_seconds_beyond_the_cap_are_shared_among_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(S, "ROWS_A_TASK", 100)
+    clicks = clicks_from(spark, [stamp(25 * i, f"U{k}") for k in range(40) for i in range(30)])
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    try:
+        spark.conf.set(name, "-1")
+        model = build_model(clicks)
+    finally:
+        spark.conf.set(name, before)
+    assert model.sessions.count() == 40 * 6 and model.rolled.count() == 1200
+    later = model.rolled.filter(F.col("t") - F.col("gap_start") > 7200).select(F.spark_partition_id()).distinct()
+    assert later.count() > int(spark.conf.get("spark.sql.shuffle.partitions"))
