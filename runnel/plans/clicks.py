@@ -74,7 +74,9 @@ def load_model(
 
 
 def _per_click(model: ClickModel, frame: DataFrame) -> DataFrame:
-    return model.clicks.join(frame, on=["user_id", "t"])
+    """The clicks with the columns that ``frame`` has for their user and second, joined
+    by more tasks as the log grows."""
+    return model.clicks.repartition(S.tasks_for(model.clicks), "user_id", "t").join(frame, on=["user_id", "t"])
 
 
 def _rolling_per_click(model: ClickModel) -> DataFrame:
@@ -278,7 +280,7 @@ def landing_pages(spark: SparkSession, base: str) -> DataFrame:
     earliest second, ties to the smallest click_id)."""
     m = load_model(spark, base, extra=("page",))
     starts = m.rolled.filter(F.col("t") == F.col("session_start")).select("user_id", "t")
-    first = m.clicks.join(starts, on=["user_id", "t"]).groupBy("user_id", "t").agg(
+    first = _per_click(m, starts).groupBy("user_id", "t").agg(
         F.min(F.struct("click_id", "page")).alias("_landing")
     )
     return first.groupBy(F.col("_landing.page").alias("page")).agg(
@@ -361,7 +363,8 @@ def _session_clicks(spark: SparkSession, base: str) -> tuple[DataFrame, WindowSp
     orders a session's clicks.  The cap keeps even a crawler's sessions short."""
     m = load_model(spark, base, extra=("page",))
     starts = m.rolled.select("user_id", "t", "session_start")
-    return m.clicks.join(starts, on=["user_id", "t"]), Window.partitionBy("user_id", "session_start").orderBy("t", "click_id")
+    clicks = _per_click(m, starts).repartition(S.tasks_for(m.clicks), "user_id", "session_start")
+    return clicks, Window.partitionBy("user_id", "session_start").orderBy("t", "click_id")
 
 
 def page_transitions(spark: SparkSession, base: str) -> DataFrame:

@@ -279,3 +279,25 @@ def test_seconds_beyond_the_cap_are_shared_among_more_tasks(spark, monkeypatch):
     assert model.sessions.count() == 40 * 6 and model.rolled.count() == 1200
     later = model.rolled.filter(F.col("t") - F.col("gap_start") > 7200).select(F.spark_partition_id()).distinct()
     assert later.count() > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _joined(spark, tmp_path, monkeypatch, job):
+    """The result of ``job`` over 40 users with 30 clicks each, and in how many parts it is."""
+    rows = [(k, u, t, "/p", "web", None) for k, (u, t) in enumerate(stamp(25 * i, f"U{u}") for u in range(40) for i in range(30))]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(str(tmp_path / "click_log.parquet"))
+    monkeypatch.setattr(S, "ROWS_A_TASK", 100)
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    try:
+        spark.conf.set(name, "-1")
+        found = job(spark, str(tmp_path)).withColumn("part", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set(name, before)
+    return found, len({r.part for r in found})
+
+
+def test_clicks_meet_their_seconds_in_more_tasks_as_the_log_grows(spark, monkeypatch, tmp_path):
+    found, parts = _joined(spark, tmp_path, monkeypatch, clicks_jobs.click_event_gaps)
+    assert len(found) == 1200 and parts > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    landing = clicks_jobs.landing_pages(spark, str(tmp_path)).collect()
+    assert [tuple(r) for r in landing] == [("/p", 240, 40)]
