@@ -79,11 +79,13 @@ def _per_click(model: ClickModel, frame: DataFrame) -> DataFrame:
     return model.clicks.repartition(S.tasks_for(model.clicks), "user_id", "t").join(frame, on=["user_id", "t"])
 
 
-def _rolling_per_click(model: ClickModel) -> DataFrame:
-    """Clicks with their rolling-cap session_start and session_no."""
-    starts = model.rolled.select("user_id", "t", "session_start")
+def _rolling_per_click(model: ClickModel, *extra: str) -> DataFrame:
+    """Clicks with their rolling-cap session_start and session_no, and the columns
+    ``extra`` of their second."""
+    starts = model.rolled.select("user_id", "t", "session_start", *extra)
+    starts = starts.repartition(S.tasks_for(starts), "user_id", "session_start")
     numbers = model.sessions.select("user_id", "session_start", "session_no")
-    return model.clicks.join(starts, on=["user_id", "t"]).join(numbers, on=["user_id", "session_start"])
+    return _per_click(model, starts.join(numbers, on=["user_id", "session_start"]))
 
 
 def click_event_gaps(spark: SparkSession, base: str) -> DataFrame:
@@ -177,9 +179,7 @@ def click_sessions_rolling(spark: SparkSession, base: str) -> DataFrame:
 def session_numbering_diff(spark: SparkSession, base: str) -> DataFrame:
     """Clicks whose one-time-cap number differs from the rolling-cap number."""
     m = load_model(spark, base)
-    once = m.seconds.select("user_id", "t", "once_no")
-    out = _rolling_per_click(m).join(once, on=["user_id", "t"])
-    return out.filter(F.col("once_no") != F.col("session_no")).select(
+    return _rolling_per_click(m, "once_no").filter(F.col("once_no") != F.col("session_no")).select(
         "click_id", "user_id", "once_no", F.col("session_no").alias("rolling_no")
     )
 

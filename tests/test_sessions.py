@@ -301,3 +301,9 @@ def test_clicks_meet_their_seconds_in_more_tasks_as_the_log_grows(spark, monkeyp
     assert len(found) == 1200 and parts > int(spark.conf.get("spark.sql.shuffle.partitions"))
     landing = clicks_jobs.landing_pages(spark, str(tmp_path)).collect()
     assert [tuple(r) for r in landing] == [("/p", 240, 40)]
+
+
+def test_numberings_are_compared_in_more_tasks_as_the_log_grows(spark, monkeypatch, tmp_path):
+    found, parts = _joined(spark, tmp_path, monkeypatch, clicks_jobs.session_numbering_diff)
+    # 30 clicks in 6 sessions of 5; the one-time cap tells only the first two apart
+    assert len(found) == 40 * 20 and parts > int(spark.conf.get("spark.sql.shuffle.partitions"))
